@@ -12,3 +12,21 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_code_with_tasks() -> None:
+    """Send this package's functions to executors by value when they run Python code.
+
+    Executors then need only PySpark, pandas and PyArrow, not an installed copy of this
+    package; where it is installed, nothing changes.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_code_with_tasks()

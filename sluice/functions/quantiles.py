@@ -42,34 +42,46 @@ def value_counts(df: DataFrame, value_col: str, group_cols: Sequence[str] = ())
             .agg(F.count(F.lit(1)).alias("weight")))
 
 
-def _rank_small(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    by_group = Window.partitionBy(*group_cols)
-    running = by_group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (counts
-            .withColumn("cum_after", F.sum("weight").over(running))
-            .withColumn("n", F.sum("weight").over(by_group)))
-
-
-def _rank_large(counts: DataFrame, group_cols: Sequence[str], partitions: int) -> DataFrame:
-    keys = [*group_cols, "value"]
-    parts = (counts.repartitionByRange(partitions, *keys)
-             .withColumn("pid", F.spark_partition_id())
+def running_total(df: DataFrame, order_col: str, weight_col: str,
+                  group_cols: Sequence[str] = (), *, small_rows: int | None = None,
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``cum_after`` (inclusive running sum of ``weight_col`` in ``order_col`` order
+    within each group) and ``n`` (the group's total weight) to every row of ``df``.
+
+    ``order_col`` should be unique within a group (a table of distinct values). The table
+    is checkpointed first, so it is computed once. Small tables take one running window
+    per group; large ones are range-partitioned so that a single huge group is split
+    across tasks, with per-partition totals giving each slice its offset.
+    """
+    group_cols = list(group_cols)
+    spark = df.sparkSession
+    df = df.checkpoint(eager=True)
+    limit = SMALL_COUNT_TABLE_ROWS if small_rows is None else small_rows
+    if df.count() <= limit:
+        by_group = Window.partitionBy(*group_cols)
+        running = by_group.orderBy(order_col).rowsBetween(Window.unboundedPreceding,
+                                                          Window.currentRow)
+        return (df.withColumn("cum_after", F.sum(weight_col).over(running))
+                .withColumn("n", F.sum(weight_col).over(by_group)))
+    nparts = max(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    parts = (df.repartitionByRange(nparts, *group_cols, order_col)
+             .withColumn("__pid", F.spark_partition_id())
              .checkpoint(eager=True))
-    totals = parts.groupBy("pid", *group_cols).agg(F.sum("weight").alias("part_weight"))
-    before = Window.partitionBy(*group_cols).orderBy("pid").rowsBetween(
+    totals = parts.groupBy("__pid", *group_cols).agg(F.sum(weight_col).alias("__pw"))
+    before = Window.partitionBy(*group_cols).orderBy("__pid").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = (totals
-               .withColumn("offset", F.coalesce(F.sum("part_weight").over(before), F.lit(0)))
-               .withColumn("n", F.sum("part_weight").over(Window.partitionBy(*group_cols)))
-               .drop("part_weight"))
-    slice_running = Window.partitionBy("pid", *group_cols).orderBy("value").rowsBetween(
+               .withColumn("__off", F.coalesce(F.sum("__pw").over(before), F.lit(0)))
+               .withColumn("n", F.sum("__pw").over(Window.partitionBy(*group_cols)))
+               .drop("__pw"))
+    slice_running = Window.partitionBy("__pid", *group_cols).orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    ranked = parts.withColumn("cum_in", F.sum("weight").over(slice_running))
-    cond = null_safe_on(ranked, offsets, ["pid", *group_cols])
+    ranked = parts.withColumn("__cum_in", F.sum(weight_col).over(slice_running))
+    cond = null_safe_on(ranked, offsets, ["__pid", *group_cols])
     joined = ranked.join(offsets, cond, "inner")
-    return joined.select(
-        *[ranked[c] for c in group_cols], ranked["value"], ranked["weight"],
-        (offsets["offset"] + ranked["cum_in"]).alias("cum_after"), offsets["n"])
+    keep = [ranked[c] for c in df.columns]
+    return joined.select(*keep, (offsets["__off"] + ranked["__cum_in"]).alias("cum_after"),
+                         offsets["n"])
 
 
 def weighted_quantiles(counts: DataFrame, probs: Mapping[str, float],
@@ -81,14 +93,9 @@ def weighted_quantiles(counts: DataFrame, probs: Mapping[str, float],
     entry of ``probs``. The count table is checkpointed, so its lineage is computed once.
     """
     group_cols = list(group_cols)
-    spark = counts.sparkSession
-    counts = counts.select(*group_cols, "value", "weight").checkpoint(eager=True)
-    limit = SMALL_COUNT_TABLE_ROWS if small_rows is None else small_rows
-    if counts.count() <= limit:
-        ranked = _rank_small(counts, group_cols)
-    else:
-        nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        ranked = _rank_large(counts, group_cols, max(nparts, 1))
+    counts = counts.select(*group_cols, "value", "weight")
+    ranked = running_total(counts, "value", "weight", group_cols, small_rows=small_rows,
+                           partitions=partitions)
     ranked = ranked.withColumn("cum_before", F.col("cum_after") - F.col("weight"))
 
     picks = []
