@@ -290,3 +290,105 @@ def churn_study_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def churn_study(spark, tables_dir):
     return churn_study_job(spark, tables_dir)
+
+
+# ---- reference SQL (DuckDB dialect) over the same tables, for checking the jobs above --
+
+def _tok(c: str) -> str:
+    return f"CASE WHEN {c} IN ('', ' ', 'NA', 'N/A', 'null') THEN NULL ELSE {c} END"
+
+
+SCANNED_CTE = f"""scanned AS (
+  SELECT customer_id, {_tok('gender')} AS gender, senior, tenure_months, monthly_charges,
+    CASE WHEN regexp_matches({_tok('total_charges')}, '^[+-]?[0-9]+(\\.[0-9]+)?$')
+         THEN CAST(total_charges AS DOUBLE) END AS total_charges,
+    {_tok('contract')} AS contract, {_tok('payment_method')} AS payment_method,
+    num_services, churn
+  FROM subscribers)"""
+
+NULL_TOKEN_SCAN_REFERENCE_SQL = f"WITH {SCANNED_CTE} SELECT * FROM scanned"
+
+FIRST_ROWS_REFERENCE_SQL = (f"WITH {SCANNED_CTE} SELECT * FROM scanned "
+                            "ORDER BY customer_id LIMIT 5")
+
+CLASS_DISTRIBUTION_REFERENCE_SQL = f"""
+WITH {SCANNED_CTE}
+SELECT churn, CAST(count(*) AS BIGINT) AS cnt,
+       round_even(count(*) * 100.0 / sum(count(*)) OVER (), 2) AS ratio_pct
+FROM scanned GROUP BY churn ORDER BY churn NULLS FIRST
+"""
+
+CLASS_PROFILE_REFERENCE_SQL = f"""
+WITH {SCANNED_CTE}
+SELECT churn, round_even(avg(monthly_charges), 2) AS avg_monthly_charges,
+       round_even(avg(tenure_months), 2) AS avg_tenure_months,
+       CAST(count(*) AS BIGINT) AS customers
+FROM scanned GROUP BY churn ORDER BY churn NULLS FIRST
+"""
+
+MAP_LABELS_REFERENCE_SQL = f"""
+WITH {SCANNED_CTE}
+SELECT customer_id, churn, CASE churn WHEN 0 THEN 'Retained' WHEN 1 THEN 'Churned' END
+  AS churn_label
+FROM scanned
+"""
+
+RATE_BY_GROUP_REFERENCE_SQL = f"""
+WITH {SCANNED_CTE}
+SELECT contract, 100.0 * avg(churn) AS churn_rate FROM scanned
+WHERE contract IS NOT NULL GROUP BY contract
+"""
+
+CONTINGENCY_TABLE_REFERENCE_SQL = f"""
+WITH {SCANNED_CTE},
+s AS (SELECT * FROM scanned WHERE contract IS NOT NULL AND churn IS NOT NULL),
+a AS (SELECT DISTINCT contract FROM s), b AS (SELECT DISTINCT churn FROM s)
+SELECT a.contract, b.churn, CAST(count(s.customer_id) AS BIGINT) AS cnt
+FROM a CROSS JOIN b LEFT JOIN s ON s.contract = a.contract AND s.churn = b.churn
+GROUP BY a.contract, b.churn
+"""
+
+BOX_STATS_REFERENCE_SQL = f"""
+WITH {SCANNED_CTE},
+l AS (SELECT CASE churn WHEN 0 THEN 'Retained' WHEN 1 THEN 'Churned' END AS churn_label,
+             monthly_charges FROM scanned)
+SELECT churn_label, min(monthly_charges) AS min,
+       quantile_cont(monthly_charges, 0.25) AS q1, median(monthly_charges) AS median,
+       quantile_cont(monthly_charges, 0.75) AS q3, max(monthly_charges) AS max
+FROM l WHERE churn_label IS NOT NULL AND monthly_charges IS NOT NULL GROUP BY churn_label
+"""
+
+ROC_AUC_REFERENCE_SQL = f"""
+WITH {SCANNED_CTE},
+r AS (SELECT monthly_charges AS s, churn FROM scanned
+      WHERE churn IS NOT NULL AND monthly_charges IS NOT NULL),
+per AS (SELECT s, count(*) FILTER (WHERE churn = 1) AS pos,
+               count(*) FILTER (WHERE churn = 0) AS neg FROM r GROUP BY s),
+cum AS (SELECT s, pos, neg, sum(neg) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING
+                                          AND 1 PRECEDING) AS below FROM per),
+tot AS (SELECT count(*) FILTER (WHERE churn = 1) AS np,
+               count(*) FILTER (WHERE churn = 0) AS nn FROM r)
+SELECT CASE WHEN np > 0 AND nn > 0 THEN
+         (SELECT sum(pos * (coalesce(below, 0) + 0.5 * neg)) FROM cum) / (np * nn) END AS auc,
+       CAST(np AS BIGINT) AS n_pos, CAST(nn AS BIGINT) AS n_neg
+FROM tot
+"""
+
+FIT_MEDIAN_IMPUTER_REFERENCE_SQL = f"""
+WITH {SCANNED_CTE}, f AS (SELECT * FROM scanned WHERE churn IS NOT NULL)
+SELECT 'senior' AS feature, median(senior) AS median FROM f
+UNION ALL SELECT 'tenure_months', median(tenure_months) FROM f
+UNION ALL SELECT 'monthly_charges', median(monthly_charges) FROM f
+UNION ALL SELECT 'total_charges', median(total_charges) FROM f
+UNION ALL SELECT 'num_services', median(num_services) FROM f
+"""
+
+FIT_MODE_IMPUTER_REFERENCE_SQL = f"""
+WITH {SCANNED_CTE}, f AS (SELECT * FROM scanned WHERE churn IS NOT NULL),
+l AS (SELECT 'gender' AS feature, gender AS v FROM f
+      UNION ALL SELECT 'contract', contract FROM f
+      UNION ALL SELECT 'payment_method', payment_method FROM f),
+c AS (SELECT feature, v, count(*) AS cnt FROM l WHERE v IS NOT NULL GROUP BY feature, v)
+SELECT feature, v AS mode, CAST(cnt AS BIGINT) AS cnt FROM c
+QUALIFY row_number() OVER (PARTITION BY feature ORDER BY cnt DESC, v) = 1
+"""

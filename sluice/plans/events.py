@@ -35,3 +35,15 @@ def event_query_check(spark, tables_dir):
     stats = ev.event_stats(events).checkpoint(eager=True)
     assert_agree(stats, ev.event_stats_sql(events), ["event_type"])
     return stats.orderBy(stats["cnt"].desc(), stats["event_type"].asc_nulls_last())
+
+
+# Reference SQL (DuckDB dialect) over the same tables, for checking the jobs above.
+EVENT_STATS_REFERENCE_SQL = """
+SELECT event_type, CAST(count(*) AS BIGINT) AS cnt, avg(amount) AS avg_amount
+FROM app_events WHERE amount > 0 GROUP BY event_type
+ORDER BY cnt DESC, event_type ASC NULLS LAST
+"""
+
+EVENT_TYPE_COUNTS_REFERENCE_SQL = """
+SELECT event_type, CAST(count(*) AS BIGINT) AS cnt FROM app_events GROUP BY event_type
+"""

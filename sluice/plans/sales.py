@@ -242,3 +242,200 @@ def clean_sales(spark, tables_dir):
     rows, _ = clean_sales_job(spark, tables_dir)
     return rows
 
+
+
+# ---- reference SQL (DuckDB dialect) over the same tables, for checking the jobs above --
+
+_WS = (r"\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
+       r"\x{202F}\x{205F}\x{3000}")
+
+
+def _num_sql(c: str) -> str:
+    s = f"regexp_replace({c}, '^[{_WS}]+|[{_WS}]+$', '', 'g')"
+    return (f"CASE WHEN regexp_matches({s}, '^[+-]?[0-9]+(\\.[0-9]+)?$') "
+            f"THEN CAST({s} AS DOUBLE) END")
+
+
+def _token_sql(c: str) -> str:
+    return f"CASE WHEN {c} IN ('', 'NA', 'N/A', 'null') THEN NULL ELSE {c} END"
+
+
+TYPED_ORDERS_CTE = f"""typed AS (
+  SELECT order_id,
+    CASE WHEN regexp_matches(order_date, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}$')
+         THEN try_strptime(order_date, '%Y-%m-%d') END AS order_date,
+    {_token_sql('region')} AS region, {_token_sql('category')} AS category,
+    {_num_sql('quantity')} AS quantity, {_num_sql('unit_price')} AS unit_price,
+    {_num_sql('discount')} AS discount, ingested_at
+  FROM shop_orders)"""
+
+NORMALIZE_TYPES_REFERENCE_SQL = f"WITH {TYPED_ORDERS_CTE} SELECT * FROM typed"
+
+NULL_COUNTS_REFERENCE_SQL = """
+SELECT column_name, missing FROM (VALUES
+ (1, 'order_id', (SELECT count(*) FROM shop_orders WHERE order_id IS NULL OR order_id IN ('', 'NA', 'N/A', 'null'))),
+ (2, 'order_date', (SELECT count(*) FROM shop_orders WHERE order_date IS NULL OR order_date IN ('', 'NA', 'N/A', 'null'))),
+ (3, 'region', (SELECT count(*) FROM shop_orders WHERE region IS NULL OR region IN ('', 'NA', 'N/A', 'null'))),
+ (4, 'category', (SELECT count(*) FROM shop_orders WHERE category IS NULL OR category IN ('', 'NA', 'N/A', 'null'))),
+ (5, 'quantity', (SELECT count(*) FROM shop_orders WHERE quantity IS NULL OR quantity IN ('', 'NA', 'N/A', 'null'))),
+ (6, 'unit_price', (SELECT count(*) FROM shop_orders WHERE unit_price IS NULL OR unit_price IN ('', 'NA', 'N/A', 'null'))),
+ (7, 'discount', (SELECT count(*) FROM shop_orders WHERE discount IS NULL OR discount IN ('', 'NA', 'N/A', 'null'))),
+ (8, 'ingested_at', (SELECT count(*) FROM shop_orders WHERE ingested_at IS NULL))
+) AS t(pos, column_name, missing) ORDER BY pos
+"""
+
+NET_AMOUNT_REFERENCE_SQL = (f"WITH {TYPED_ORDERS_CTE} SELECT order_id, "
+                            "round_even(quantity * unit_price * (1 - discount), 0) AS amount "
+                            "FROM typed")
+
+GROSS_AMOUNT_REFERENCE_SQL = (f"WITH {TYPED_ORDERS_CTE} SELECT order_id, "
+                              "quantity * unit_price AS amount FROM typed")
+
+FILL_UNKNOWN_REGION_REFERENCE_SQL = """
+SELECT order_id, CASE WHEN region IS NULL OR region IN ('', 'NA', 'N/A', 'null')
+                      THEN 'Unknown' ELSE region END AS region
+FROM shop_orders
+"""
+
+IMPUTE_GROUP_MEDIAN_STRICT_REFERENCE_SQL = f"""
+WITH {TYPED_ORDERS_CTE},
+m AS (SELECT category, median(unit_price) AS mp FROM typed
+      WHERE category IS NOT NULL GROUP BY category)
+SELECT t.order_id, t.category, coalesce(t.unit_price, m.mp) AS unit_price
+FROM typed t LEFT JOIN m ON t.category = m.category
+"""
+
+IMPUTED_CTE = f"""{TYPED_ORDERS_CTE},
+gm AS (SELECT category, median(quantity) AS mq, median(unit_price) AS mp,
+              median(discount) AS md
+       FROM typed WHERE category IS NOT NULL GROUP BY category),
+g AS (SELECT t.order_id, t.order_date, t.region, t.category, t.ingested_at,
+             coalesce(t.quantity, gm.mq) AS quantity, coalesce(t.unit_price, gm.mp) AS unit_price,
+             coalesce(t.discount, gm.md) AS discount
+      FROM typed t LEFT JOIN gm ON t.category = gm.category),
+om AS (SELECT median(quantity) AS mq, median(unit_price) AS mp, median(discount) AS md FROM g),
+imputed AS (SELECT g.order_id, g.order_date, g.region, g.category, g.ingested_at,
+                   coalesce(g.quantity, om.mq) AS quantity,
+                   coalesce(g.unit_price, om.mp) AS unit_price,
+                   coalesce(g.discount, om.md) AS discount
+            FROM g, om)"""
+
+IMPUTE_GROUP_MEDIAN_REFERENCE_SQL = (f"WITH {IMPUTED_CTE} SELECT order_id, category, quantity, "
+                                     "unit_price, discount FROM imputed")
+
+WINSORIZE_REFERENCE_SQL = f"""
+WITH {TYPED_ORDERS_CTE},
+f AS (SELECT quantile_cont(quantity, 0.25) AS q1, quantile_cont(quantity, 0.75) AS q3
+      FROM typed)
+SELECT order_id, CASE WHEN quantity IS NULL THEN NULL
+                      WHEN quantity < q1 - 1.5 * (q3 - q1) THEN q1 - 1.5 * (q3 - q1)
+                      WHEN quantity > q3 + 1.5 * (q3 - q1) THEN q3 + 1.5 * (q3 - q1)
+                      ELSE quantity END AS quantity
+FROM typed, f
+"""
+
+IMPUTE_MEDIAN_DATE_REFERENCE_SQL = f"""
+WITH {TYPED_ORDERS_CTE},
+m AS (SELECT make_timestamp(CAST(quantile_cont(epoch_us(order_date), 0.5) AS BIGINT)) AS md
+      FROM typed)
+SELECT order_id, coalesce(order_date, md) AS order_date FROM typed, m
+"""
+
+DESCRIBE_NUMERIC_REFERENCE_SQL = f"""
+WITH {TYPED_ORDERS_CTE},
+l AS (SELECT 1 AS pos, 'quantity' AS column_name, quantity AS v FROM typed
+      UNION ALL SELECT 2, 'unit_price', unit_price FROM typed
+      UNION ALL SELECT 3, 'discount', discount FROM typed)
+SELECT column_name, CAST(count(v) AS BIGINT) AS cnt, avg(v) AS mean, stddev_samp(v) AS std,
+       min(v) AS min, quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50,
+       quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM l GROUP BY pos, column_name ORDER BY pos
+"""
+
+LOOKUP_LEFT_JOIN_REFERENCE_SQL = """
+SELECT o.order_id, o.region, m.manager
+FROM (SELECT order_id, CASE WHEN region IS NULL OR region IN ('', 'NA', 'N/A', 'null')
+                            THEN 'Unknown' ELSE region END AS region FROM shop_orders) o
+LEFT JOIN region_managers m ON o.region = m.region
+"""
+
+CLEANED_CTE = f"""{IMPUTED_CTE},
+dm AS (SELECT make_timestamp(CAST(quantile_cont(epoch_us(order_date), 0.5) AS BIGINT)) AS md
+       FROM imputed),
+fe AS (SELECT quantile_cont(quantity, 0.25) AS a1, quantile_cont(quantity, 0.75) AS a3,
+              quantile_cont(unit_price, 0.25) AS b1, quantile_cont(unit_price, 0.75) AS b3
+       FROM imputed),
+capped AS (
+  SELECT i.order_id, coalesce(i.order_date, dm.md) AS order_date,
+         coalesce(i.region, 'Unknown') AS region, i.category,
+         CASE WHEN i.quantity < a1 - 1.5 * (a3 - a1) THEN a1 - 1.5 * (a3 - a1)
+              WHEN i.quantity > a3 + 1.5 * (a3 - a1) THEN a3 + 1.5 * (a3 - a1)
+              ELSE i.quantity END AS quantity,
+         greatest(CASE WHEN i.unit_price < b1 - 1.5 * (b3 - b1) THEN b1 - 1.5 * (b3 - b1)
+                       WHEN i.unit_price > b3 + 1.5 * (b3 - b1) THEN b3 + 1.5 * (b3 - b1)
+                       ELSE i.unit_price END, 0.0) AS unit_price,
+         i.discount
+  FROM imputed i, dm, fe),
+cleaned AS (
+  SELECT c.order_id, c.order_date, c.region, c.category, c.quantity, c.unit_price,
+         c.discount, round_even(c.quantity * c.unit_price * (1 - c.discount), 0) AS amount,
+         m.manager,
+         CASE WHEN round_even(c.quantity * c.unit_price * (1 - c.discount), 0) > 1000000
+              THEN 'high_value' END AS flag
+  FROM capped c LEFT JOIN region_managers m ON c.region = m.region)"""
+
+CLEAN_SALES_REFERENCE_SQL = f"WITH {CLEANED_CTE} SELECT * FROM cleaned"
+
+CATEGORY_SUMMARY_REFERENCE_SQL = f"""
+WITH {CLEANED_CTE}
+SELECT category, CAST(count(*) AS BIGINT) AS cnt, round_even(avg(amount), 1) AS avg_amount,
+       round_even(median(amount), 1) AS median_amount,
+       round_even(sum(amount), 1) AS total_amount
+FROM cleaned WHERE category IS NOT NULL GROUP BY category ORDER BY total_amount DESC
+"""
+
+SALES_PIVOT_REFERENCE_SQL = f"""
+WITH {CLEANED_CTE},
+c AS (SELECT * FROM cleaned WHERE category IS NOT NULL),
+r AS (SELECT DISTINCT region FROM c), k AS (SELECT DISTINCT category FROM c)
+SELECT r.region, k.category, coalesce(sum(c.amount), 0.0) AS total_amount
+FROM r CROSS JOIN k LEFT JOIN c ON c.region = r.region AND c.category = k.category
+GROUP BY r.region, k.category
+"""
+
+CLEANING_AUDIT_REFERENCE_SQL = f"""
+WITH {CLEANED_CTE}
+SELECT 'before' AS stage,
+       CAST(count(*) FILTER (WHERE region IS NULL) + count(*) FILTER (WHERE unit_price IS NULL)
+            AS BIGINT) AS missing,
+       max(unit_price) AS max_price, max(quantity) AS max_quantity FROM typed
+UNION ALL
+SELECT 'after',
+       CAST(count(*) FILTER (WHERE region IS NULL) + count(*) FILTER (WHERE unit_price IS NULL)
+            AS BIGINT), max(unit_price), max(quantity) FROM cleaned
+"""
+
+SCALE_SUBSET_REFERENCE_SQL = (f"WITH {CLEANED_CTE} SELECT order_id, amount, amount * 1.1 AS "
+                              "scaled_amount FROM cleaned WHERE region = 'Harborview'")
+
+FLAG_HIGH_VALUE_REFERENCE_SQL = f"WITH {CLEANED_CTE} SELECT order_id, amount, flag FROM cleaned"
+
+QUALITY_GATE_REFERENCE_SQL = f"""
+WITH {CLEANED_CTE}
+SELECT CAST(count(*) FILTER (WHERE region IS NULL) AS BIGINT) AS null_region,
+       CAST(count(*) FILTER (WHERE unit_price IS NULL) AS BIGINT) AS null_price,
+       CAST(count(*) FILTER (WHERE unit_price < 0) AS BIGINT) AS negative_price,
+       count(*) FILTER (WHERE region IS NULL OR unit_price IS NULL OR unit_price < 0) = 0
+         AS passed
+FROM cleaned
+"""
+
+JOIN_AUDIT_REFERENCE_SQL = f"""
+WITH j AS ({LOOKUP_LEFT_JOIN_REFERENCE_SQL})
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM shop_orders) AS rows_before,
+       (SELECT CAST(count(*) AS BIGINT) FROM j) AS rows_after,
+       (SELECT CAST(count(*) AS BIGINT) FROM (SELECT region FROM region_managers
+                                             GROUP BY region HAVING count(*) > 1))
+         AS duplicate_keys,
+       (SELECT CAST(count(*) AS BIGINT) FROM j WHERE manager IS NULL) AS unmatched
+"""
