@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,16 @@ from pyspark.sql import functions as F
 SMALL_COUNT_TABLE_ROWS = 2_000_000
 
 
+def materialize(df: DataFrame) -> tuple[DataFrame, int]:
+    """Compute a derived table once and keep it (memory, spilling to disk); return its rows.
+
+    The table is a deterministic function of its inputs, so a block lost with an executor
+    is recomputed to the same rows.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df, df.count()
+
+
 def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column | None:
     cond = None
     for c in cols:
@@ -49,15 +60,15 @@ def running_total(df: DataFrame, order_col: str, weight_col: str,
     within each group) and ``n`` (the group's total weight) to every row of ``df``.
 
     ``order_col`` should be unique within a group (a table of distinct values). The table
-    is checkpointed first, so it is computed once. Small tables take one running window
+    is materialised first (one job), so it is computed once. Small tables take one running window
     per group; large ones are range-partitioned so that a single huge group is split
     across tasks, with per-partition totals giving each slice its offset.
     """
     group_cols = list(group_cols)
     spark = df.sparkSession
-    df = df.checkpoint(eager=True)
+    df, n_rows = materialize(df)
     limit = SMALL_COUNT_TABLE_ROWS if small_rows is None else small_rows
-    if df.count() <= limit:
+    if n_rows <= limit:
         by_group = Window.partitionBy(*group_cols)
         running = by_group.orderBy(order_col).rowsBetween(Window.unboundedPreceding,
                                                           Window.currentRow)
@@ -90,7 +101,7 @@ def weighted_quantiles(counts: DataFrame, probs: Mapping[str, float],
     """Exact quantiles from a ``(group..., value, weight)`` table.
 
     Returns one row per group with ``n`` (the total weight) and one double column per
-    entry of ``probs``. The count table is checkpointed, so its lineage is computed once.
+    entry of ``probs``. The count table is materialised once.
     """
     group_cols = list(group_cols)
     counts = counts.select(*group_cols, "value", "weight")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.small import spread
 from sluice.operators import validate
 from sluice.session import new_run_dir
 from sluice.sources import envelope
@@ -20,18 +21,18 @@ def pages(spark, tables_dir) -> DataFrame:
 
 def split_pages(spark, tables_dir) -> DataFrame:
     """Pages split once into records or rejection reasons, kept in shared storage."""
-    return envelope.split_pages(pages(spark, tables_dir)).select(
+    return envelope.split_pages(spread(pages(spark, tables_dir))).select(
         "page_id", "split").checkpoint(eager=True)
 
 
 def checked_records(split: DataFrame) -> DataFrame:
-    records = envelope.envelope_records(split)
-    return records.withColumn("errors", validate.user_errors(F.col("record")))
+    return validate.check_users(envelope.envelope_records(split), "record")
 
 
 def valid_rows(checked: DataFrame) -> DataFrame:
     ok = checked.where(F.size("errors") == 0)
-    return ok.select("page_id", "record_index", *validate.user_values(F.col("record")))
+    return ok.select("page_id", "record_index",
+                     *[F.col("v_" + n).alias(n) for n in validate.USER_VALUE_NAMES])
 
 
 def reject_rows(checked: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """Envelope splitting and record validation on made-up records (invented for the tests)."""
 
-from pyspark.sql import functions as F
-
 from sluice.operators import validate
 from sluice.sources.envelope import split_envelope
 
@@ -26,9 +24,9 @@ GOOD = ('{"id": 1, "username": "u", "email": "u@x.io", "age": 30, "is_active": t
 
 
 def errors_of(spark, texts):
-    df = spark.createDataFrame([(t,) for t in texts], "r string")
-    return [[(e["loc"], e["type"]) for e in r[0]]
-            for r in df.select(validate.user_errors(F.col("r"))).collect()]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, r string")
+    rows = validate.check_users(df, "r").orderBy("i").collect()
+    return [[(e["loc"], e["type"]) for e in r["errors"]] for r in rows]
 
 
 def test_user_rules(spark):
@@ -77,9 +75,10 @@ def test_product_rules_and_normalised_category(spark):
             '{"id": 3.0, "name": "C", "category": "x", "price": 1}',
             '{"id": 4.5, "name": null, "category": "x", "price": -5}',
             '{"name": "D", "category": "x"}']
-    df = spark.createDataFrame([(r,) for r in rows], "data string")
-    out = df.select(validate.product_errors(F.col("data")).alias("e"),
-                    *validate.product_values(F.col("data"))).collect()
+    df = spark.createDataFrame(list(enumerate(rows)), "i int, data string")
+    out = [r.asDict() for r in validate.check_products(df, "data").orderBy("i").collect()]
+    for r in out:
+        r.update(e=r["errors"], **{k: r["v_" + k] for k in ("id", "category", "price")})
     assert [len(r["e"]) for r in out[:3]] == [0, 0, 0]
     assert out[0]["category"] == "food" and out[1]["category"] == "book"
     assert out[1]["id"] == 2 and out[1]["price"] == 3.0 and out[2]["id"] == 3
