@@ -41,33 +41,61 @@ def _bucket_bits(n_rows: int, rows_per_bucket: int = 1_000_000) -> int:
 
 
 def rank_within_class(df: DataFrame, label_col: str, id_col: str, seed: int,
-                      rank_col: str = "__rank") -> DataFrame:
-    """1-based rank of each row inside its class, in seeded-hash order of ``id_col``.
+                      weight_col: str) -> DataFrame:
+    """Add ``__before``: how many rows of the row's class rank ahead of it.
 
-    The hash's top bits name a bucket, so bucket order agrees with hash order: ranks are
-    bucket offsets (from a table of class-by-bucket counts) plus the rank inside the
-    bucket, and the outcome is the same for any bucket count.
+    Rows are distinct rows carrying ``weight_col`` copies; order is a seeded hash of
+    ``id_col``. The hash's top bits name a bucket, so bucket order agrees with hash order:
+    ranks are bucket offsets (from a small table of class-by-bucket weights) plus a running
+    sum inside the bucket, and the outcome is the same for any bucket count.
     """
     h = F.xxhash64(F.lit(seed), F.col(id_col))
     bits = _bucket_bits(df.count())
     with_hash = df.withColumn("__h", h).withColumn(
         "__bucket", F.shiftright(F.col("__h"), 64 - bits) if bits else F.lit(0).cast("long"))
-    counts = with_hash.groupBy(label_col, "__bucket").agg(F.count(F.lit(1)).alias("__bn"))
+    counts = with_hash.groupBy(label_col, "__bucket").agg(F.sum(weight_col).alias("__bn"))
     before = Window.partitionBy(label_col).orderBy("__bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = F.broadcast(counts.withColumn(
         "__off", F.coalesce(F.sum("__bn").over(before), F.lit(0))).drop("__bn"))
-    inside = Window.partitionBy(label_col, "__bucket").orderBy("__h", id_col)
-    ranked = with_hash.withColumn("__rn", F.row_number().over(inside))
+    inside = Window.partitionBy(label_col, "__bucket").orderBy("__h", id_col).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranked = with_hash.withColumn("__in", F.coalesce(F.sum(weight_col).over(inside), F.lit(0)))
     return (ranked.join(offsets, [label_col, "__bucket"])
-            .withColumn(rank_col, F.col("__off") + F.col("__rn"))
-            .drop("__h", "__bucket", "__rn", "__off"))
+            .withColumn("__before", F.col("__off") + F.col("__in"))
+            .drop("__h", "__bucket", "__in", "__off"))
+
+
+COPY_CHUNK = 100_000
+
+
+def collapse_copies(df: DataFrame, copies_col: str = "__copies") -> DataFrame:
+    """Identical rows as one row with a copy count (map-side combined)."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies_col))
+
 
+def expand_copies(df: DataFrame, copies_col: str, chunk: int = COPY_CHUNK) -> DataFrame:
+    """Repeat each row ``copies_col`` times, in chunks of at most ``chunk`` rows per task.
 
-def class_quotas(df: DataFrame, label_col: str, fraction: float) -> DataFrame:
+    A row standing for many copies is first cut into chunk descriptors, which are hash
+    partitioned, so no single task emits a hot group of copies on its own.
+    """
+    n_chunks = F.ceil(F.col(copies_col) / F.lit(chunk)).cast("int")
+    chunks = (df.where(F.col(copies_col) > 0)
+              .withColumn("__chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1))))
+    sizes = chunks.withColumn("__size", F.least(F.lit(chunk),
+                                                F.col(copies_col) - F.col("__chunk") * chunk))
+    spread = sizes.repartition(F.xxhash64(*[F.col(c) for c in df.columns], F.col("__chunk")))
+    out = spread.withColumn("__i", F.explode(F.sequence(F.lit(1), F.col("__size").cast("int"))))
+    return out.drop("__chunk", "__size", "__i", copies_col)
+
+
+def class_quotas(df: DataFrame, label_col: str, fraction: float,
+                 weight_col: str | None = None) -> DataFrame:
     """Per class ``quota``: floor or ceil of ``ceil(fraction * n) * n_c / n``, summing to
     ``ceil(fraction * n)``; leftover units go to the largest remainders."""
-    counts = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n_c"))
+    size = F.sum(weight_col) if weight_col else F.count(F.lit(1))
+    counts = df.groupBy(label_col).agg(size.alias("n_c"))
     whole = Window.partitionBy()
     n = F.sum("n_c").over(whole)
     q = counts.withColumn("__n", n).withColumn(
@@ -83,20 +111,45 @@ def class_quotas(df: DataFrame, label_col: str, fraction: float) -> DataFrame:
 
 def stratified_split(df: DataFrame, label_col: str = "churn", id_col: str = "customer_id",
                      test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    """Labelled rows with ``split`` 'train' or 'test'; the test side keeps class shares."""
+    """Labelled rows with ``split`` 'train' or 'test'; the test side keeps class shares.
+
+    Identical rows are collapsed first and ranked once with their copy count; the first
+    ``quota`` ranks of each class go to test, so copies straddling the cut are divided
+    exactly, and the copies are expanded back at the end.
+    """
     labelled = df.where(F.col(label_col).isNotNull())
-    quotas = F.broadcast(class_quotas(labelled, label_col, test_fraction))
-    ranked = rank_within_class(labelled, label_col, id_col, seed)
-    out = ranked.join(quotas, label_col).withColumn(
-        "split", F.when(F.col("__rank") <= F.col("quota"), F.lit("test")).otherwise("train"))
-    return out.select(*df.columns, "split")
+    distinct = collapse_copies(labelled)
+    quotas = F.broadcast(class_quotas(distinct, label_col, test_fraction, "__copies"))
+    ranked = rank_within_class(distinct, label_col, id_col, seed, "__copies").join(
+        quotas, label_col)
+    to_test = F.least(F.col("__copies"),
+                      F.greatest(F.lit(0), F.col("quota") - F.col("__before")))
+    sides = ranked.select(*df.columns, F.explode(F.array(
+        F.struct(F.lit("test").alias("split"), to_test.alias("n")),
+        F.struct(F.lit("train").alias("split"), (F.col("__copies") - to_test).alias("n"))
+    )).alias("__side")).select(*df.columns, "__side.split", F.col("__side.n").alias("__copies"))
+    return expand_copies(sides, "__copies").select(*df.columns, "split")
 
 
 def stratified_folds(df: DataFrame, label_col: str = "churn", id_col: str = "customer_id",
                      k: int = 3, seed: int = 42) -> DataFrame:
-    """``fold`` 0..k-1 per row; inside each class fold sizes differ by at most one."""
-    ranked = rank_within_class(df, label_col, id_col, seed + 1_000_003)
-    return ranked.withColumn("fold", ((F.col("__rank") - 1) % k).cast("int")).drop("__rank")
+    """``fold`` 0..k-1 per row; inside each class fold sizes differ by at most one.
+
+    Rank ``r`` (0-based, seeded hash order within the class) goes to fold ``r mod k``; a row
+    with ``c`` copies starting at rank ``r0`` sends to fold ``f`` the copies whose ranks are
+    congruent to ``f``.
+    """
+    distinct = collapse_copies(df)
+    ranked = rank_within_class(distinct, label_col, id_col, seed + 1_000_003, "__copies")
+    per_fold = []
+    for f in range(k):
+        first = F.pmod(F.lit(f) - F.col("__before"), F.lit(k))
+        n = F.greatest(F.lit(0), F.floor((F.col("__copies") - first + (k - 1)) / k))
+        per_fold.append(F.struct(F.lit(f).alias("fold"), n.cast("bigint").alias("n")))
+    folds = ranked.select(*df.columns, F.explode(F.array(*per_fold)).alias("__f")).select(
+        *df.columns, F.col("__f.fold").cast("int").alias("fold"),
+        F.col("__f.n").alias("__copies"))
+    return expand_copies(folds, "__copies").select(*df.columns, "fold")
 
 
 # ---- preprocessing estimator ----------------------------------------------------------

@@ -228,18 +228,19 @@ def classification_report(spark, tables_dir):
 
 
 def save_and_reload(spark, model, test: DataFrame, out_dir: str) -> DataFrame:
+    """Save preprocessing and forest as one unit (overwriting), load it, and score the test
+    rows with both models in one pass, so each row carries both probabilities."""
     from pyspark.ml import PipelineModel
     path = f"{out_dir}/model"
     model.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
+    inputs = test.columns
     fitted = ml.churn_probability(model, test).select(
-        "customer_id", F.col("probability_churn").alias("probability_fitted"))
-    again = ml.churn_probability(reloaded, test).select(
-        "customer_id", F.col("probability_churn").alias("probability_reloaded"))
-    key = Window.partitionBy("customer_id").orderBy("customer_id")
-    fitted = fitted.withColumn("__i", F.row_number().over(key))
-    again = again.withColumn("__i", F.row_number().over(key))
-    return fitted.join(again, ["customer_id", "__i"]).drop("__i")
+        *inputs, F.col("probability_churn").alias("probability_fitted"))
+    both = ml.churn_probability(reloaded, fitted).select(
+        "customer_id", "probability_fitted",
+        F.col("probability_churn").alias("probability_reloaded"))
+    return both
 
 
 def save_model(spark, tables_dir):

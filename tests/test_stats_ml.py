@@ -100,3 +100,25 @@ def test_classification_report_zero_division(spark):
     rows = {r[0]: r for r in ml.confusion_report(df)}
     assert rows["1"][1] == 0.0 and rows["1"][3] == 0.0
     assert rows["accuracy"][3] == pytest.approx(2 / 3)
+
+
+def test_hot_copy_group_is_split_exactly(spark):
+    rows = [(f"id{i:04d}", i % 4 == 0) for i in range(400)] + [("hot", False)] * 200
+    df = spark.createDataFrame([(k, int(y)) for k, y in rows], "customer_id string, churn int")
+    split = ml.stratified_split(df)
+    assert split.count() == len(rows)
+    test = split.where(F.col("split") == "test")
+    assert test.count() == -(-2 * len(rows) // 10)
+    folds = ml.stratified_folds(split.where(F.col("split") == "train").drop("split"))
+    assert folds.count() == len(rows) - test.count()
+    sizes = folds.groupBy("churn", "fold").count().collect()
+    for c in (0, 1):
+        s = [r["count"] for r in sizes if r["churn"] == c]
+        assert max(s) - min(s) <= 1
+
+
+def test_expand_copies_in_chunks(spark):
+    df = spark.createDataFrame([("a", 23), ("b", 1), ("c", 0)], "k string, n bigint")
+    out = ml.expand_copies(df, "n", chunk=7)
+    got = {r["k"]: r["count"] for r in out.groupBy("k").count().collect()}
+    assert got == {"a": 23, "b": 1}
