@@ -55,18 +55,23 @@ def value_counts(df: DataFrame, value_col: str, group_cols: Sequence[str] = ())
 
 def running_total(df: DataFrame, order_col: str, weight_col: str,
                   group_cols: Sequence[str] = (), *, small_rows: int | None = None,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, rows_hint: int | None = None) -> DataFrame:
     """Add ``cum_after`` (inclusive running sum of ``weight_col`` in ``order_col`` order
     within each group) and ``n`` (the group's total weight) to every row of ``df``.
 
     ``order_col`` should be unique within a group (a table of distinct values). The table
-    is materialised first (one job), so it is computed once. Small tables take one running window
-    per group; large ones are range-partitioned so that a single huge group is split
-    across tasks, with per-partition totals giving each slice its offset.
+    is materialised first (one job), so it is computed once; a caller that derived ``df``
+    from an already materialised table of at most ``rows_hint`` rows may pass that bound
+    instead. Small tables take one running window per group; large ones are
+    range-partitioned so that a single huge group is split across tasks, with
+    per-partition totals giving each slice its offset.
     """
     group_cols = list(group_cols)
     spark = df.sparkSession
-    df, n_rows = materialize(df)
+    if rows_hint is None:
+        df, n_rows = materialize(df)
+    else:
+        n_rows = rows_hint
     limit = SMALL_COUNT_TABLE_ROWS if small_rows is None else small_rows
     if n_rows <= limit:
         by_group = Window.partitionBy(*group_cols)
@@ -97,7 +102,7 @@ def running_total(df: DataFrame, order_col: str, weight_col: str,
 
 def weighted_quantiles(counts: DataFrame, probs: Mapping[str, float],
                        group_cols: Sequence[str] = (), *, small_rows: int | None = None,
-                       partitions: int | None = None) -> DataFrame:
+                       partitions: int | None = None, rows_hint: int | None = None) -> DataFrame:
     """Exact quantiles from a ``(group..., value, weight)`` table.
 
     Returns one row per group with ``n`` (the total weight) and one double column per
@@ -106,7 +111,7 @@ def weighted_quantiles(counts: DataFrame, probs: Mapping[str, float],
     group_cols = list(group_cols)
     counts = counts.select(*group_cols, "value", "weight")
     ranked = running_total(counts, "value", "weight", group_cols, small_rows=small_rows,
-                           partitions=partitions)
+                           partitions=partitions, rows_hint=rows_hint)
     ranked = ranked.withColumn("cum_before", F.col("cum_after") - F.col("weight"))
 
     picks = []

@@ -43,13 +43,17 @@ def flag_high_value_rows(df: DataFrame, threshold: float = HIGH_VALUE) -> DataFr
 
 
 def clean_orders(raw: DataFrame, manager_table: DataFrame) -> DataFrame:
-    """The full cleaning recipe, one output row per raw order row."""
-    out = clean.normalize_types(raw)
-    out = clean.impute_group_median(out, clean.ORDER_NUMBERS, "category", fallback=True)
-    out = clean.fill_constant(out, "region", "Unknown")
-    out = clean.impute_median_timestamp(out, "order_date")
-    out = clean.handle_outliers(out)
-    out = clean.net_amount(out)
+    """The full cleaning recipe, one output row per raw order row.
+
+    Parse; fill quantity, price and discount by category median, then by the filled
+    column's median; fill region with 'Unknown' and the date with the median date; clip
+    quantity and price to their interquartile fences and floor prices at zero; compute the
+    discounted amount; attach the manager; flag large orders. The statistics are gathered
+    in one scan and applied in a second.
+    """
+    typed = clean.normalize_types(raw)
+    by_group, overall = clean.cleaning_statistics(typed)
+    out = clean.net_amount(clean.apply_cleaning(typed, by_group, overall))
     out = lookup_left_join(out, manager_table, "region")
     out = flag_high_value_rows(out)
     return out.select(*CLEAN_COLUMNS)
