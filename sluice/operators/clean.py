@@ -168,24 +168,27 @@ def _recount(rows: DataFrame, keys) -> DataFrame:
 
 
 def cleaning_statistics(typed: DataFrame, columns=ORDER_NUMBERS, group_col: str = "category",
-                        fence_cols=("quantity", "unit_price"), date_col: str = "order_date",
-                        k: float = 1.5):
-    """All statistics of the cleaning recipe from one scan of the typed rows.
+                        fence_cols=("quantity", "unit_price"), date_col: str | None = "order_date",
+                        k: float = 1.5, fill_cols=None, fallback: bool = True):
+    """All statistics of a cleaning recipe from one scan of the typed rows.
 
     The rows are reduced once to ``(column, group, value, count)``, NULL values included.
-    Group medians come from the known values; the overall medians of the group-filled
-    columns and the fences of the fully filled columns are then derived from that small
-    table alone (a filled value is just a median repeated ``count`` times), as is the
-    median date. Returns ``(by_group, overall)``: one row per group with each column's
-    group median, and one row with overall medians, fences and the median date.
+    Group medians of ``fill_cols`` (default: all ``columns``) come from the known values;
+    the overall medians of the group-filled columns (when ``fallback``) and the fences of
+    the filled columns are then derived from that small table alone (a filled value is
+    just a median repeated ``count`` times), as is the median of ``date_col``. Returns
+    ``(by_group, overall)``: one row per group with each filled column's group median, and
+    one row with overall medians, fences and the median date.
     """
     from sluice.functions.quantiles import materialize, weighted_quantiles
     columns, fence_cols = list(columns), list(fence_cols)
+    fill_cols = columns if fill_cols is None else list(fill_cols)
     entries = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
                for c in columns]
-    entries.append(F.struct(F.lit(date_col).alias("column_name"),
-                            F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, {date_col})")
-                            .cast("double").alias("value")))
+    if date_col:
+        entries.append(F.struct(F.lit(date_col).alias("column_name"),
+                                F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, {date_col})")
+                                .cast("double").alias("value")))
     long = typed.select(group_col, F.explode(F.array(*entries)).alias("e")).select(
         group_col, "e.column_name", "e.value")
     counts, n = materialize(long.groupBy("column_name", group_col, "value")
@@ -193,55 +196,69 @@ def cleaning_statistics(typed: DataFrame, columns=ORDER_NUMBERS, group_col: str
     bound = 2 * n + 1  # every derived table below has at most this many rows
     num = counts.where(F.col("column_name").isin(*columns))
     known = num.where(F.col("value").isNotNull())
-    gm = weighted_quantiles(known.where(F.col(group_col).isNotNull()), {"median": 0.5},
-                            ["column_name", group_col], rows_hint=bound)
+    fillable = F.col("column_name").isin(*fill_cols)
+    gm = weighted_quantiles(known.where(F.col(group_col).isNotNull() & fillable),
+                            {"median": 0.5}, ["column_name", group_col], rows_hint=bound)
     gm, _ = materialize(gm.select("column_name", group_col, F.col("median").alias("gmed")))
-    missing = num.where(F.col("value").isNull()).join(gm, ["column_name", group_col], "left")
+    missing = (num.where(F.col("value").isNull() & fillable)
+               .join(gm, ["column_name", group_col], "left"))
     by_group_fill = missing.where(F.col("gmed").isNotNull()).select(
         "column_name", group_col, F.col("gmed").alias("value"), "weight")
-    after_group = known.unionByName(by_group_fill)
-    om = weighted_quantiles(_recount(after_group, ["column_name"]), {"median": 0.5},
-                            ["column_name"], rows_hint=bound)
-    om, _ = materialize(om.select("column_name", F.col("median").alias("omed")))
-    still = missing.where(F.col("gmed").isNull()).join(om, "column_name")
-    overall_fill = still.where(F.col("omed").isNotNull()).select(
-        "column_name", group_col, F.col("omed").alias("value"), "weight")
-    after_all = after_group.unionByName(overall_fill)
+    after_all = known.unionByName(by_group_fill)
+    pick = []
+    overall = None
+    if fallback:
+        om = weighted_quantiles(_recount(after_all.where(fillable), ["column_name"]),
+                                {"median": 0.5}, ["column_name"], rows_hint=bound)
+        om, _ = materialize(om.select("column_name", F.col("median").alias("omed")))
+        still = missing.where(F.col("gmed").isNull()).join(om, "column_name")
+        overall_fill = still.where(F.col("omed").isNotNull()).select(
+            "column_name", group_col, F.col("omed").alias("value"), "weight")
+        after_all = after_all.unionByName(overall_fill)
+        pick = [F.max(F.when(F.col("column_name") == c, F.col("omed"))).alias(f"__overall_{c}")
+                for c in fill_cols]
+        overall = om.agg(*pick)
     fence_rows = _recount(after_all.where(F.col("column_name").isin(*fence_cols)),
                           ["column_name"])
     q = weighted_quantiles(fence_rows, {"q1": 0.25, "q3": 0.75}, ["column_name"],
                            rows_hint=bound)
     q = q.select("column_name", (F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))).alias("lo"),
                  (F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))).alias("hi"))
-    dates = _recount(counts.where((F.col("column_name") == date_col)
-                                  & F.col("value").isNotNull()), [])
-    dmed = weighted_quantiles(dates, {"median": 0.5}, rows_hint=bound)
-
-    by_group = (gm.groupBy(group_col).pivot("column_name", columns).agg(F.first("gmed"))
-                .select(group_col, *[F.col(c).alias(f"__median_{c}") for c in columns]))
-    pick = [F.max(F.when(F.col("column_name") == c, F.col("omed"))).alias(f"__overall_{c}")
-            for c in columns]
-    fences = [F.max(F.when(F.col("column_name") == c, F.col(b))).alias(f"__{b}_{c}")
-              for c in fence_cols for b in ("lo", "hi")]
-    overall = (om.agg(*pick).crossJoin(q.agg(*fences))
-               .crossJoin(dmed.select(F.col("median").cast("bigint").alias("__median_micros"))))
+    fences = q.agg(*[F.max(F.when(F.col("column_name") == c, F.col(b))).alias(f"__{b}_{c}")
+                     for c in fence_cols for b in ("lo", "hi")])
+    overall = fences if overall is None else overall.crossJoin(fences)
+    if date_col:
+        dates = _recount(counts.where((F.col("column_name") == date_col)
+                                      & F.col("value").isNotNull()), [])
+        dmed = weighted_quantiles(dates, {"median": 0.5}, rows_hint=bound)
+        overall = overall.crossJoin(
+            dmed.select(F.col("median").cast("bigint").alias("__median_micros")))
+    by_group = (gm.groupBy(group_col).pivot("column_name", fill_cols).agg(F.first("gmed"))
+                .select(group_col, *[F.col(c).alias(f"__median_{c}") for c in fill_cols]))
     return by_group, overall
 
 
 def apply_cleaning(typed: DataFrame, by_group: DataFrame, overall: DataFrame,
-                   columns=ORDER_NUMBERS, group_col: str = "category",
-                   fence_cols=("quantity", "unit_price"), date_col: str = "order_date",
-                   floor_col: str = "unit_price", region_col: str = "region") -> DataFrame:
+                   fill_cols=ORDER_NUMBERS, group_col: str = "category",
+                   fence_cols=("quantity", "unit_price"), date_col: str | None = "order_date",
+                   floor_col: str | None = "unit_price", region_col: str | None = "region",
+                   fallback: bool = True) -> DataFrame:
     """Fill, cap and floor the typed rows with :func:`cleaning_statistics`, in one pass."""
     out = typed.join(broadcast_if_small(by_group), group_col, "left").crossJoin(
         one_row(overall))
     cols = {}
-    for c in columns:
-        cols[c] = F.coalesce(F.col(c), F.col(f"__median_{c}"), F.col(f"__overall_{c}"))
+    for c in fill_cols:
+        parts = [F.col(c), F.col(f"__median_{c}")]
+        if fallback:
+            parts.append(F.col(f"__overall_{c}"))
+        cols[c] = F.coalesce(*parts)
     for c in fence_cols:
-        cols[c] = clip(cols[c], F.col(f"__lo_{c}"), F.col(f"__hi_{c}"))
-    cols[floor_col] = F.when(cols[floor_col] < 0, F.lit(0.0)).otherwise(cols[floor_col])
-    cols[date_col] = F.coalesce(F.col(date_col), F.expr(
-        f"timestampadd(MICROSECOND, __median_micros, {_EPOCH})"))
-    cols[region_col] = F.coalesce(F.col(region_col), F.lit("Unknown"))
+        cols[c] = clip(cols.get(c, F.col(c)), F.col(f"__lo_{c}"), F.col(f"__hi_{c}"))
+    if floor_col:
+        cols[floor_col] = F.when(cols[floor_col] < 0, F.lit(0.0)).otherwise(cols[floor_col])
+    if date_col:
+        cols[date_col] = F.coalesce(F.col(date_col), F.expr(
+            f"timestampadd(MICROSECOND, __median_micros, {_EPOCH})"))
+    if region_col:
+        cols[region_col] = F.coalesce(F.col(region_col), F.lit("Unknown"))
     return out.select(*[cols.get(c, F.col(c)).alias(c) for c in typed.columns])

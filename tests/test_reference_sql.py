@@ -2,10 +2,11 @@
 
 import pytest
 
-from sluice.plans import churn, events, logs, sales
+from sluice.plans import churn, events, logs, products, report, sales
 from tests.helpers import assert_same_rows, duckdb_rows
 
-TABLES = ["web_logs", "shop_orders", "region_managers", "app_events", "subscribers"]
+TABLES = ["web_logs", "shop_orders", "region_managers", "app_events", "subscribers",
+          "fetch_keys", "product_service"]
 
 CASES = [
     (events.event_stats, events.EVENT_STATS_REFERENCE_SQL),
@@ -37,6 +38,14 @@ CASES = [
     (sales.scale_subset, sales.SCALE_SUBSET_REFERENCE_SQL),
     (sales.flag_high_value, sales.FLAG_HIGH_VALUE_REFERENCE_SQL),
     (sales.quality_gate, sales.QUALITY_GATE_REFERENCE_SQL),
+    (report.prepare_sales, report.PREPARE_SALES_REFERENCE_SQL),
+    (report.sales_kpis, report.SALES_KPIS_REFERENCE_SQL),
+    (report.top_categories, report.TOP_CATEGORIES_REFERENCE_SQL),
+    (products.fetch_with_retry, products.FETCH_WITH_RETRY_REFERENCE_SQL),
+    (products.extract_successes, products.EXTRACT_SUCCESSES_REFERENCE_SQL),
+    (products.dead_letters, products.DEAD_LETTERS_REFERENCE_SQL),
+    (products.fetch_summary, products.FETCH_SUMMARY_REFERENCE_SQL),
+    (products.collect_with_dead_letters, products.COLLECT_WITH_DEAD_LETTERS_REFERENCE_SQL),
 ]
 
 
