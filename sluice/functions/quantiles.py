@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,12 +28,13 @@ SMALL_COUNT_TABLE_ROWS = 2_000_000
 
 
 def materialize(df: DataFrame) -> tuple[DataFrame, int]:
-    """Compute a derived table once and keep it (memory, spilling to disk); return its rows.
+    """Compute a derived table once into shared checkpoint storage; return it and its rows.
 
-    The table is a deterministic function of its inputs, so a block lost with an executor
-    is recomputed to the same rows.
+    A reliable checkpoint is used rather than the in-memory cache: cached data is matched
+    by query plan, so a later read of the same path after new files arrive could be served
+    stale rows, while a checkpoint is a fresh table with its lineage cut.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = df.checkpoint(eager=True)
     return df, df.count()
 
 
