@@ -28,14 +28,9 @@ SMALL_COUNT_TABLE_ROWS = 2_000_000
 
 
 def materialize(df: DataFrame) -> tuple[DataFrame, int]:
-    """Compute a derived table once into shared checkpoint storage; return it and its rows.
-
-    A reliable checkpoint is used rather than the in-memory cache: cached data is matched
-    by query plan, so a later read of the same path after new files arrive could be served
-    stale rows, while a checkpoint is a fresh table with its lineage cut.
-    """
-    df = df.checkpoint(eager=True)
-    return df, df.count()
+    """Compute a derived table once into shared storage; return it and its row count."""
+    from sluice.sources.stored import store_counted
+    return store_counted(df, "derived")
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column | None:
@@ -81,8 +76,8 @@ def running_total(df: DataFrame, order_col: str, weight_col: str,
                 .withColumn("n", F.sum(weight_col).over(by_group)))
     nparts = max(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     parts = (df.repartitionByRange(nparts, *group_cols, order_col)
-             .withColumn("__pid", F.spark_partition_id())
-             .checkpoint(eager=True))
+             .withColumn("__pid", F.spark_partition_id()))
+    parts, _ = materialize(parts)
     totals = parts.groupBy("__pid", *group_cols).agg(F.sum(weight_col).alias("__pw"))
     before = Window.partitionBy(*group_cols).orderBy("__pid").rowsBetween(
         Window.unboundedPreceding, -1)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.quantiles import exact_quantiles, running_total
+from sluice.sources.stored import store
 
 
 def _reflect_double(cls: str, method: str, *args: Column) -> Column:
@@ -74,7 +75,7 @@ def chi_square_test(cells: DataFrame, row_col: str, col_col: str) -> DataFrame:
     With one degree of freedom each ``|observed - expected|`` is first reduced by 0.5
     (not below 0), as in Yates' correction.
     """
-    cells = cells.checkpoint(eager=True)
+    cells = store(cells, "cells")
     rows = cells.groupBy(row_col).agg(F.sum("cnt").alias("row_total"))
     cols = cells.groupBy(col_col).agg(F.sum("cnt").alias("col_total"))
     shape = cells.agg(F.countDistinct(row_col).alias("r"), F.countDistinct(col_col).alias("c"),

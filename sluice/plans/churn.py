@@ -18,6 +18,7 @@ from sluice.functions.text import MISSING_TOKENS_WITH_BLANK, null_tokens
 from sluice.operators import gates, ml, stats
 from sluice.session import new_run_dir
 from sluice.sources.tables import read_table, table_path
+from sluice.sources.stored import store
 
 CHURN_COLUMNS = ["customer_id", "churn", "senior", "tenure_months", "monthly_charges",
                  "total_charges", "num_services", "gender", "contract", "payment_method"]
@@ -149,7 +150,7 @@ def feature_vectors(spark, tables_dir):
 # ---- split, folds and models ---------------------------------------------------------
 
 def split_rows(spark, tables_dir) -> DataFrame:
-    return ml.stratified_split(subscribers(spark, tables_dir)).checkpoint(eager=True)
+    return store(ml.stratified_split(subscribers(spark, tables_dir)), "split")
 
 
 def stratified_split(spark, tables_dir):
@@ -158,7 +159,7 @@ def stratified_split(spark, tables_dir):
 
 def training_folds(split: DataFrame) -> DataFrame:
     train = split.where(F.col("split") == "train").drop("split")
-    return ml.stratified_folds(train).checkpoint(eager=True)
+    return store(ml.stratified_folds(train), "folds")
 
 
 def stratified_folds(spark, tables_dir):
@@ -201,7 +202,7 @@ def tuned(spark: SparkSession, tables_dir: str):
             "customer_id", "churn", F.col("probability_churn").alias("probability"))
         scored = scored.withColumn(
             "prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0).cast("bigint"))
-        scored = scored.checkpoint(eager=True)
+        scored = store(scored, "scored")
         result = {"split": split, "grid": rows, "model": best, "scored": scored, "test": test}
         _TUNED[key] = result
         return result
@@ -252,7 +253,7 @@ def churn_study_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """The whole study; profiles and reports are written under ``out_dir``."""
     out_dir = out_dir or new_run_dir(spark, "churn_study")
     from sluice.operators import profile
-    rows = subscribers(spark, tables_dir).checkpoint(eager=True)
+    rows = store(subscribers(spark, tables_dir), "subscribers")
     reports = {
         "shape": profile.table_shape(rows),
         "first_rows": rows.orderBy("customer_id").limit(5),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from sluice.operators import events as ev
 from sluice.operators.reconcile import assert_agree, reconcile
 from sluice.sources.tables import read_table
+from sluice.sources.stored import store
 
 
 def app_events(spark, tables_dir):
@@ -32,7 +33,7 @@ def reconcile_results(spark, tables_dir):
 def event_query_check(spark, tables_dir):
     """Event statistics, checked against the SQL front end; raises when they disagree."""
     events = app_events(spark, tables_dir)
-    stats = ev.event_stats(events).checkpoint(eager=True)
+    stats = store(ev.event_stats(events), "event_stats")
     assert_agree(stats, ev.event_stats_sql(events), ["event_type"])
     return stats.orderBy(stats["cnt"].desc(), stats["event_type"].asc_nulls_last())
 

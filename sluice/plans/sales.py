@@ -18,6 +18,7 @@ from sluice.operators import clean, gates, profile
 from sluice.operators.join import join_audit, lookup_left_join
 from sluice.session import new_run_dir
 from sluice.sources.tables import read_table
+from sluice.sources.stored import store
 
 HIGH_VALUE = 1_000_000
 CLEAN_COLUMNS = ["order_id", "order_date", "region", "category", "quantity", "unit_price",
@@ -231,7 +232,7 @@ def clean_sales_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     dim = managers(spark, tables_dir)
     filled = clean.fill_constant(raw, "region", "Unknown").select("order_id", "region")
     reports["join_audit"] = join_audit(filled, dim, "region", "manager")
-    rows = clean_orders(raw, dim).checkpoint(eager=True)
+    rows = store(clean_orders(raw, dim), "cleaned")
     reports["quality"] = gates.quality_gate(rows)
     reports["cleaning_audit"] = cleaning_audit_of(typed, rows)
     with_cat = rows.where(F.col("category").isNotNull())

@@ -10,6 +10,7 @@ from sluice.operators import validate
 from sluice.session import new_run_dir
 from sluice.sources import envelope
 from sluice.sources.tables import read_table
+from sluice.sources.stored import store
 
 VALID_COLUMNS = ["page_id", "record_index", "id", "username", "email", "age", "is_active",
                  "signup_date", "country", "tier", "score", "tags"]
@@ -21,8 +22,8 @@ def pages(spark, tables_dir) -> DataFrame:
 
 def split_pages(spark, tables_dir) -> DataFrame:
     """Pages split once into records or rejection reasons, kept in shared storage."""
-    return envelope.split_pages(spread(pages(spark, tables_dir))).select(
-        "page_id", "split").checkpoint(eager=True)
+    return store(envelope.split_pages(spread(pages(spark, tables_dir))).select(
+        "page_id", "split"), "pages")
 
 
 def checked_records(split: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def validation_report_job(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Split, validate, write valid users, rejects, errors and page rejects; count."""
     out_dir = out_dir or new_run_dir(spark, "validation_report")
     split = split_pages(spark, tables_dir)
-    checked = checked_records(split).checkpoint(eager=True)
+    checked = store(checked_records(split), "users")
     valid_rows(checked).write.mode("overwrite").parquet(f"{out_dir}/valid_users")
     reject_rows(checked).write.mode("overwrite").parquet(f"{out_dir}/rejected_users")
     error_rows(checked).write.mode("overwrite").parquet(f"{out_dir}/validation_errors")
