@@ -50,37 +50,20 @@ def fill_constant(df: DataFrame, column: str, value: str,
                          .otherwise(F.col(column)))
 
 
-def _wide_medians(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str]):
-    long = long_values(df, columns, group_cols)
-    for g in group_cols:
-        long = long.where(F.col(g).isNotNull())
-    med = exact_quantiles(long, "value", {"median": 0.5}, [*group_cols, "column_name"])
-    return (med.groupBy(*group_cols)
-            .pivot("column_name", list(columns))
-            .agg(F.first("median"))
-            .select(*group_cols, *[F.col(c).alias(f"__median_{c}") for c in columns]))
-
-
 def impute_group_median(df: DataFrame, columns: Sequence[str] = ORDER_NUMBERS,
                         group_col: str = "category", fallback: bool = True) -> DataFrame:
     """Fill NULLs with the group median, then (optionally) with the filled column's median.
 
     The group step uses only rows whose group is not NULL. The fallback median is taken
-    over the column after the group step, so filled values take part in it.
+    over the column after the group step, so filled values take part in it. All medians
+    come from one scan (see :func:`cleaning_statistics`).
     """
     columns = list(columns)
-    by_group = broadcast_if_small(_wide_medians(df, columns, [group_col]))
-    out = df.join(by_group, on=group_col, how="left")
-    out = out.select(*[
-        F.coalesce(F.col(c), F.col(f"__median_{c}")).alias(c) if c in columns else F.col(c)
-        for c in df.columns])
-    if not fallback:
-        return out
-    overall = one_row(_wide_medians(out, columns, []))
-    out = out.crossJoin(overall)
-    return out.select(*[
-        F.coalesce(F.col(c), F.col(f"__median_{c}")).alias(c) if c in columns else F.col(c)
-        for c in df.columns])
+    by_group, overall = cleaning_statistics(df, columns=columns, group_col=group_col,
+                                            fence_cols=(), date_col=None, fallback=fallback)
+    return apply_cleaning(df, by_group, overall, fill_cols=columns, group_col=group_col,
+                          fence_cols=(), date_col=None, floor_col=None, region_col=None,
+                          fallback=fallback)
 
 
 def impute_median_timestamp(df: DataFrame, column: str = "order_date") -> DataFrame:
@@ -141,6 +124,14 @@ def handle_outliers(df: DataFrame) -> DataFrame:
     return floor_at_zero(winsorize(df, ["quantity", "unit_price"]), "unit_price")
 
 
+def impute_and_cap(df: DataFrame) -> DataFrame:
+    """Fill quantity, price and discount as :func:`impute_group_median`, then cap quantity
+    and price at the fences of the filled columns and floor prices at zero; one scan for
+    all statistics."""
+    by_group, overall = cleaning_statistics(df, date_col=None)
+    return apply_cleaning(df, by_group, overall, date_col=None, region_col=None)
+
+
 def remove_outliers(df: DataFrame) -> DataFrame:
     """Outlier handling, then quantity rounded half to even as a whole number."""
     out = handle_outliers(df)
@@ -218,21 +209,23 @@ def cleaning_statistics(typed: DataFrame, columns=ORDER_NUMBERS, group_col: str
         pick = [F.max(F.when(F.col("column_name") == c, F.col("omed"))).alias(f"__overall_{c}")
                 for c in fill_cols]
         overall = om.agg(*pick)
-    fence_rows = _recount(after_all.where(F.col("column_name").isin(*fence_cols)),
-                          ["column_name"])
-    q = weighted_quantiles(fence_rows, {"q1": 0.25, "q3": 0.75}, ["column_name"],
-                           rows_hint=bound)
-    q = q.select("column_name", (F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))).alias("lo"),
-                 (F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))).alias("hi"))
-    fences = q.agg(*[F.max(F.when(F.col("column_name") == c, F.col(b))).alias(f"__{b}_{c}")
-                     for c in fence_cols for b in ("lo", "hi")])
-    overall = fences if overall is None else overall.crossJoin(fences)
+    if fence_cols:
+        fence_rows = _recount(after_all.where(F.col("column_name").isin(*fence_cols)),
+                              ["column_name"])
+        q = weighted_quantiles(fence_rows, {"q1": 0.25, "q3": 0.75}, ["column_name"],
+                               rows_hint=bound)
+        spread_ = F.col("q3") - F.col("q1")
+        q = q.select("column_name", (F.col("q1") - F.lit(k) * spread_).alias("lo"),
+                     (F.col("q3") + F.lit(k) * spread_).alias("hi"))
+        fences = q.agg(*[F.max(F.when(F.col("column_name") == c, F.col(b))).alias(f"__{b}_{c}")
+                         for c in fence_cols for b in ("lo", "hi")])
+        overall = fences if overall is None else overall.crossJoin(fences)
     if date_col:
         dates = _recount(counts.where((F.col("column_name") == date_col)
                                       & F.col("value").isNotNull()), [])
         dmed = weighted_quantiles(dates, {"median": 0.5}, rows_hint=bound)
-        overall = overall.crossJoin(
-            dmed.select(F.col("median").cast("bigint").alias("__median_micros")))
+        micros = dmed.select(F.col("median").cast("bigint").alias("__median_micros"))
+        overall = micros if overall is None else overall.crossJoin(micros)
     by_group = (gm.groupBy(group_col).pivot("column_name", fill_cols).agg(F.first("gmed"))
                 .select(group_col, *[F.col(c).alias(f"__median_{c}") for c in fill_cols]))
     return by_group, overall
@@ -244,8 +237,9 @@ def apply_cleaning(typed: DataFrame, by_group: DataFrame, overall: DataFrame,
                    floor_col: str | None = "unit_price", region_col: str | None = "region",
                    fallback: bool = True) -> DataFrame:
     """Fill, cap and floor the typed rows with :func:`cleaning_statistics`, in one pass."""
-    out = typed.join(broadcast_if_small(by_group), group_col, "left").crossJoin(
-        one_row(overall))
+    out = typed.join(broadcast_if_small(by_group), group_col, "left")
+    if overall is not None:
+        out = out.crossJoin(one_row(overall))
     cols = {}
     for c in fill_cols:
         parts = [F.col(c), F.col(f"__median_{c}")]

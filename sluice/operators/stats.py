@@ -52,14 +52,15 @@ def welch_t_test(df: DataFrame, value_col: str, label_col: str, first=1, second=
 def contingency_cells(df: DataFrame, row_col: str, col_col: str) -> DataFrame:
     """``(row, col, cnt)`` for every pair of observed values, zero cells included.
 
-    Rows with a NULL in either column are left out. The grid is a pivot on the observed
-    column values (found by one small distinct job), then stacked back to long form.
+    Rows with a NULL in either column are left out. Cell counts are aggregated once into a
+    small stored table; the grid is pivoted from it and stacked back to long form.
     """
     rows = df.where(F.col(row_col).isNotNull() & F.col(col_col).isNotNull())
-    values = [r[0] for r in rows.select(col_col).distinct().orderBy(col_col).collect()]
+    cells = store(rows.groupBy(row_col, col_col).agg(F.count(F.lit(1)).alias("__n")), "cells")
+    values = [r[0] for r in cells.select(col_col).distinct().orderBy(col_col).collect()]
     if not values:
-        return rows.select(row_col, col_col, F.lit(0).cast("bigint").alias("cnt")).limit(0)
-    wide = rows.groupBy(row_col).pivot(col_col, values).count()
+        return cells.select(row_col, col_col, F.lit(0).cast("bigint").alias("cnt")).limit(0)
+    wide = cells.groupBy(row_col).pivot(col_col, values).agg(F.first("__n"))
     names = [c for c in wide.columns if c != row_col]
     col_type = dict(rows.dtypes)[col_col]
     stack = F.explode(F.array(*[

@@ -120,17 +120,14 @@ def winsorize_approx(spark, tables_dir):
     return out.select("order_id", "quantity")
 
 
-def _imputed(spark, tables_dir):
-    return clean.impute_group_median(typed_orders(spark, tables_dir), clean.ORDER_NUMBERS)
-
-
 def handle_outliers(spark, tables_dir):
-    return clean.handle_outliers(_imputed(spark, tables_dir)).select(
+    return clean.impute_and_cap(typed_orders(spark, tables_dir)).select(
         "order_id", "category", "quantity", "unit_price", "discount")
 
 
 def remove_outliers(spark, tables_dir):
-    return clean.remove_outliers(_imputed(spark, tables_dir)).select(
+    out = clean.impute_and_cap(typed_orders(spark, tables_dir))
+    return out.withColumn("quantity", F.rint(F.col("quantity")).cast("bigint")).select(
         "order_id", "quantity", "unit_price", "discount")
 
 
