@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.numbers import clip, parse_decimal, round_half_even
 from sluice.functions.quantiles import exact_quantiles, long_values
-from sluice.functions.small import broadcast_if_small, one_row
+from sluice.functions.small import BROADCAST_MAX_ROWS, one_row
 from sluice.functions.text import MISSING_TOKENS, is_missing, null_tokens
 
 ORDER_NUMBERS = ("quantity", "unit_price", "discount")
@@ -163,7 +163,8 @@ def cleaning_statistics(typed: DataFrame, columns=ORDER_NUMBERS, group_col: str
                         k: float = 1.5, fill_cols=None, fallback: bool = True):
     """All statistics of a cleaning recipe from one scan of the typed rows.
 
-    The rows are reduced once to ``(column, group, value, count)``, NULL values included.
+    The rows are reduced once to ``(column, group, value, count)``, NULL values included,
+    and that table is written to shared storage; everything else is derived from it.
     Group medians of ``fill_cols`` (default: all ``columns``) come from the known values;
     the overall medians of the group-filled columns (when ``fallback``) and the fences of
     the filled columns are then derived from that small table alone (a filled value is
@@ -190,7 +191,7 @@ def cleaning_statistics(typed: DataFrame, columns=ORDER_NUMBERS, group_col: str
     fillable = F.col("column_name").isin(*fill_cols)
     gm = weighted_quantiles(known.where(F.col(group_col).isNotNull() & fillable),
                             {"median": 0.5}, ["column_name", group_col], rows_hint=bound)
-    gm, _ = materialize(gm.select("column_name", group_col, F.col("median").alias("gmed")))
+    gm = gm.select("column_name", group_col, F.col("median").alias("gmed"))
     missing = (num.where(F.col("value").isNull() & fillable)
                .join(gm, ["column_name", group_col], "left"))
     by_group_fill = missing.where(F.col("gmed").isNotNull()).select(
@@ -201,7 +202,7 @@ def cleaning_statistics(typed: DataFrame, columns=ORDER_NUMBERS, group_col: str
     if fallback:
         om = weighted_quantiles(_recount(after_all.where(fillable), ["column_name"]),
                                 {"median": 0.5}, ["column_name"], rows_hint=bound)
-        om, _ = materialize(om.select("column_name", F.col("median").alias("omed")))
+        om = om.select("column_name", F.col("median").alias("omed"))
         still = missing.where(F.col("gmed").isNull()).join(om, "column_name")
         overall_fill = still.where(F.col("omed").isNotNull()).select(
             "column_name", group_col, F.col("omed").alias("value"), "weight")
@@ -228,6 +229,8 @@ def cleaning_statistics(typed: DataFrame, columns=ORDER_NUMBERS, group_col: str
         overall = micros if overall is None else overall.crossJoin(micros)
     by_group = (gm.groupBy(group_col).pivot("column_name", fill_cols).agg(F.first("gmed"))
                 .select(group_col, *[F.col(c).alias(f"__median_{c}") for c in fill_cols]))
+    # One row per group at most; the stored count table bounds the number of groups.
+    by_group = F.broadcast(by_group) if n <= BROADCAST_MAX_ROWS else by_group
     return by_group, overall
 
 
@@ -237,7 +240,7 @@ def apply_cleaning(typed: DataFrame, by_group: DataFrame, overall: DataFrame,
                    floor_col: str | None = "unit_price", region_col: str | None = "region",
                    fallback: bool = True) -> DataFrame:
     """Fill, cap and floor the typed rows with :func:`cleaning_statistics`, in one pass."""
-    out = typed.join(broadcast_if_small(by_group), group_col, "left")
+    out = typed.join(by_group, group_col, "left")
     if overall is not None:
         out = out.crossJoin(one_row(overall))
     cols = {}

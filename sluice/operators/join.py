@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.functions.small import broadcast_if_small
+from sluice.functions.small import BROADCAST_MAX_ROWS
 
 
 class JoinAuditError(RuntimeError):
@@ -16,10 +16,11 @@ class JoinAuditError(RuntimeError):
 def lookup_left_join(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Left equi-join on exact key text; every left row appears once when keys are unique.
 
-    The dimension is broadcast after its size is checked, so the fact table is never
-    shuffled for the lookup.
+    The dimension table is counted first (a stored table: the count comes from file
+    metadata) and broadcast when small, so the fact table is never shuffled for the
+    lookup; a large dimension falls back to a shuffled join.
     """
-    right = broadcast_if_small(dim)
+    right = F.broadcast(dim) if dim.count() <= BROADCAST_MAX_ROWS else dim
     return df.join(right, on=key, how="left")
 
 
