@@ -22,11 +22,6 @@ def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) ->
     return table
 
 
-def one_row(table: DataFrame) -> DataFrame:
-    """Broadcast a table that is one row by construction (a global aggregate)."""
-    return F.broadcast(table)
-
-
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin ``df`` over the cluster when it has fewer partitions than cores.
 

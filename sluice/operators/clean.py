@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.numbers import clip, parse_decimal, round_half_even
 from sluice.functions.quantiles import exact_quantiles, long_values
-from sluice.functions.small import BROADCAST_MAX_ROWS, one_row
+from sluice.functions.small import BROADCAST_MAX_ROWS
 from sluice.functions.text import MISSING_TOKENS, is_missing, null_tokens
 
 ORDER_NUMBERS = ("quantity", "unit_price", "discount")
@@ -70,12 +70,11 @@ def impute_median_timestamp(df: DataFrame, column: str = "order_date") -> DataFr
     """Fill NULL times with the median time; two middle values give their midpoint."""
     epoch = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
     micros = df.select(F.expr(f"timestampdiff(MICROSECOND, {epoch}, {column})").alias("m"))
-    med = one_row(exact_quantiles(micros, "m", {"median": 0.5})
-                  .select(F.col("median").cast("bigint").alias("__median_micros")))
-    out = df.crossJoin(med)
-    filled = F.coalesce(F.col(column),
-                        F.expr(f"timestampadd(MICROSECOND, __median_micros, {epoch})"))
-    return out.select(*[filled.alias(c) if c == column else F.col(c) for c in df.columns])
+    row = exact_quantiles(micros, "m", {"median": 0.5}).first()
+    if row is None or row["median"] is None:
+        return df
+    median = F.expr(f"timestampadd(MICROSECOND, {int(row['median'])}, {epoch})")
+    return df.withColumn(column, F.coalesce(F.col(column), median))
 
 
 def clean_price(df: DataFrame, column: str = "unit_price", group_col: str = "category") -> DataFrame:
@@ -85,8 +84,8 @@ def clean_price(df: DataFrame, column: str = "unit_price", group_col: str = "cat
 
 
 def iqr_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5,
-               approximate: bool = False, accuracy: int = 10_000) -> DataFrame:
-    """One row: ``__lo_<c>`` and ``__hi_<c>`` fences per column from its quartiles."""
+               approximate: bool = False, accuracy: int = 10_000) -> dict:
+    """``{column: (lo, hi)}`` fences from each column's quartiles (one small job)."""
     long = long_values(df, columns)
     probs = {"q1": 0.25, "q3": 0.75}
     if approximate:
@@ -94,25 +93,22 @@ def iqr_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5,
         q = approx_quantiles(long, "value", probs, ["column_name"], accuracy=accuracy)
     else:
         q = exact_quantiles(long, "value", probs, ["column_name"])
-    q = q.select("column_name",
-                 (F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))).alias("lo"),
-                 (F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))).alias("hi"))
-    aggs = []
-    for c in columns:
-        aggs.append(F.max(F.when(F.col("column_name") == c, F.col("lo"))).alias(f"__lo_{c}"))
-        aggs.append(F.max(F.when(F.col("column_name") == c, F.col("hi"))).alias(f"__hi_{c}"))
-    return q.agg(*aggs)
+    fences = {}
+    for r in q.collect():
+        if r["q1"] is not None:
+            iqr = r["q3"] - r["q1"]
+            fences[r["column_name"]] = (r["q1"] - k * iqr, r["q3"] + k * iqr)
+    return fences
 
 
 def winsorize(df: DataFrame, columns: Sequence[str], k: float = 1.5,
               approximate: bool = False) -> DataFrame:
     """Clip each column to ``[Q1 - k*IQR, Q3 + k*IQR]``; every row and every NULL is kept."""
-    columns = list(columns)
-    fences = one_row(iqr_fences(df, columns, k, approximate=approximate))
-    out = df.crossJoin(fences)
-    return out.select(*[
-        clip(F.col(c), F.col(f"__lo_{c}"), F.col(f"__hi_{c}")).alias(c) if c in columns
-        else F.col(c) for c in df.columns])
+    fences = iqr_fences(df, list(columns), k, approximate=approximate)
+    out = df
+    for c, (lo, hi) in fences.items():
+        out = out.withColumn(c, clip(F.col(c), F.lit(lo), F.lit(hi)))
+    return out
 
 
 def floor_at_zero(df: DataFrame, column: str) -> DataFrame:
@@ -170,7 +166,8 @@ def cleaning_statistics(typed: DataFrame, columns=ORDER_NUMBERS, group_col: str
     the filled columns are then derived from that small table alone (a filled value is
     just a median repeated ``count`` times), as is the median of ``date_col``. Returns
     ``(by_group, overall)``: one row per group with each filled column's group median, and
-    one row with overall medians, fences and the median date.
+    a dict of the overall medians, fences and median date (a handful of scalars, fetched
+    by small jobs over the count table and applied as literals).
     """
     from sluice.functions.quantiles import materialize, weighted_quantiles
     columns, fence_cols = list(columns), list(fence_cols)
@@ -197,8 +194,7 @@ def cleaning_statistics(typed: DataFrame, columns=ORDER_NUMBERS, group_col: str
     by_group_fill = missing.where(F.col("gmed").isNotNull()).select(
         "column_name", group_col, F.col("gmed").alias("value"), "weight")
     after_all = known.unionByName(by_group_fill)
-    pick = []
-    overall = None
+    overall: dict = {}
     if fallback:
         om = weighted_quantiles(_recount(after_all.where(fillable), ["column_name"]),
                                 {"median": 0.5}, ["column_name"], rows_hint=bound)
@@ -207,26 +203,24 @@ def cleaning_statistics(typed: DataFrame, columns=ORDER_NUMBERS, group_col: str
         overall_fill = still.where(F.col("omed").isNotNull()).select(
             "column_name", group_col, F.col("omed").alias("value"), "weight")
         after_all = after_all.unionByName(overall_fill)
-        pick = [F.max(F.when(F.col("column_name") == c, F.col("omed"))).alias(f"__overall_{c}")
-                for c in fill_cols]
-        overall = om.agg(*pick)
+        overall.update({f"__overall_{r['column_name']}": r["omed"] for r in om.collect()})
     if fence_cols:
         fence_rows = _recount(after_all.where(F.col("column_name").isin(*fence_cols)),
                               ["column_name"])
         q = weighted_quantiles(fence_rows, {"q1": 0.25, "q3": 0.75}, ["column_name"],
                                rows_hint=bound)
-        spread_ = F.col("q3") - F.col("q1")
-        q = q.select("column_name", (F.col("q1") - F.lit(k) * spread_).alias("lo"),
-                     (F.col("q3") + F.lit(k) * spread_).alias("hi"))
-        fences = q.agg(*[F.max(F.when(F.col("column_name") == c, F.col(b))).alias(f"__{b}_{c}")
-                         for c in fence_cols for b in ("lo", "hi")])
-        overall = fences if overall is None else overall.crossJoin(fences)
+        for r in q.collect():
+            if r["q1"] is not None:
+                iqr = r["q3"] - r["q1"]
+                overall[f"__lo_{r['column_name']}"] = r["q1"] - k * iqr
+                overall[f"__hi_{r['column_name']}"] = r["q3"] + k * iqr
     if date_col:
         dates = _recount(counts.where((F.col("column_name") == date_col)
                                       & F.col("value").isNotNull()), [])
         dmed = weighted_quantiles(dates, {"median": 0.5}, rows_hint=bound)
-        micros = dmed.select(F.col("median").cast("bigint").alias("__median_micros"))
-        overall = micros if overall is None else overall.crossJoin(micros)
+        row = dmed.first()
+        if row is not None and row["median"] is not None:
+            overall["__median_micros"] = int(row["median"])
     by_group = (gm.groupBy(group_col).pivot("column_name", fill_cols).agg(F.first("gmed"))
                 .select(group_col, *[F.col(c).alias(f"__median_{c}") for c in fill_cols]))
     # One row per group at most; the stored count table bounds the number of groups.
@@ -234,28 +228,31 @@ def cleaning_statistics(typed: DataFrame, columns=ORDER_NUMBERS, group_col: str
     return by_group, overall
 
 
-def apply_cleaning(typed: DataFrame, by_group: DataFrame, overall: DataFrame,
+def apply_cleaning(typed: DataFrame, by_group: DataFrame, overall: dict,
                    fill_cols=ORDER_NUMBERS, group_col: str = "category",
                    fence_cols=("quantity", "unit_price"), date_col: str | None = "order_date",
                    floor_col: str | None = "unit_price", region_col: str | None = "region",
                    fallback: bool = True) -> DataFrame:
     """Fill, cap and floor the typed rows with :func:`cleaning_statistics`, in one pass."""
+    def scalar(name):
+        value = overall.get(name)
+        return F.lit(value).cast("double") if value is not None else F.lit(None).cast("double")
+
     out = typed.join(by_group, group_col, "left")
-    if overall is not None:
-        out = out.crossJoin(one_row(overall))
     cols = {}
     for c in fill_cols:
         parts = [F.col(c), F.col(f"__median_{c}")]
         if fallback:
-            parts.append(F.col(f"__overall_{c}"))
+            parts.append(scalar(f"__overall_{c}"))
         cols[c] = F.coalesce(*parts)
     for c in fence_cols:
-        cols[c] = clip(cols.get(c, F.col(c)), F.col(f"__lo_{c}"), F.col(f"__hi_{c}"))
+        if f"__lo_{c}" in overall:
+            cols[c] = clip(cols.get(c, F.col(c)), scalar(f"__lo_{c}"), scalar(f"__hi_{c}"))
     if floor_col:
         cols[floor_col] = F.when(cols[floor_col] < 0, F.lit(0.0)).otherwise(cols[floor_col])
-    if date_col:
+    if date_col and "__median_micros" in overall:
         cols[date_col] = F.coalesce(F.col(date_col), F.expr(
-            f"timestampadd(MICROSECOND, __median_micros, {_EPOCH})"))
+            f"timestampadd(MICROSECOND, {overall['__median_micros']}, {_EPOCH})"))
     if region_col:
         cols[region_col] = F.coalesce(F.col(region_col), F.lit("Unknown"))
     return out.select(*[cols.get(c, F.col(c)).alias(c) for c in typed.columns])

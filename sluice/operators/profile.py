@@ -17,12 +17,12 @@ def table_shape(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     schema = T.StructType([T.StructField("position", T.IntegerType()),
                            T.StructField("column_name", T.StringType()),
-                           T.StructField("data_type", T.StringType())])
-    cols = spark.createDataFrame(
-        [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)],
+                           T.StructField("data_type", T.StringType()),
+                           T.StructField("row_count", T.LongType())])
+    n = df.count()
+    return spark.createDataFrame(
+        [(i + 1, f.name, f.dataType.simpleString(), n) for i, f in enumerate(df.schema.fields)],
         schema)
-    rows = df.agg(F.count(F.lit(1)).alias("row_count"))
-    return cols.crossJoin(F.broadcast(rows)).orderBy("position")
 
 
 def null_counts(df: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:

@@ -80,10 +80,10 @@ def chi_square_test(cells: DataFrame, row_col: str, col_col: str) -> DataFrame:
     rows = cells.groupBy(row_col).agg(F.sum("cnt").alias("row_total"))
     cols = cells.groupBy(col_col).agg(F.sum("cnt").alias("col_total"))
     shape = cells.agg(F.countDistinct(row_col).alias("r"), F.countDistinct(col_col).alias("c"),
-                      F.sum("cnt").alias("grand"))
-    joined = (cells.join(rows, row_col).join(cols, col_col).crossJoin(F.broadcast(shape)))
-    dof = (F.col("r") - 1) * (F.col("c") - 1)
-    expected = F.col("row_total") * F.col("col_total") / F.col("grand")
+                      F.sum("cnt").alias("grand")).first()
+    joined = cells.join(rows, row_col).join(cols, col_col)
+    dof = F.lit((shape["r"] - 1) * (shape["c"] - 1)) if shape["grand"] else F.lit(None)
+    expected = F.col("row_total") * F.col("col_total") / F.lit(shape["grand"])
     dev = F.abs(F.col("cnt") - expected)
     dev = F.when(dof == 1, F.greatest(dev - F.lit(0.5), F.lit(0.0))).otherwise(dev)
     stat = joined.agg(F.sum(dev * dev / expected).alias("chi2"),
@@ -111,10 +111,9 @@ def roc_auc(df: DataFrame, score_col: str, label_col: str) -> DataFrame:
     denom = F.lit(2).cast(dec) * F.col("n_pos").cast(dec) * F.col("n_neg").cast(dec)
     auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
                  F.col("twice_wins").cast("double") / denom.cast("double"))
-    totals = rows.agg(F.count_if(F.col(label_col) == 1).alias("n_pos"),
-                      F.count_if(F.col(label_col) == 0).alias("n_neg"))
-    return (totals.crossJoin(agg.select(auc.alias("auc")))
-            .select("auc", F.col("n_pos").cast("bigint"), F.col("n_neg").cast("bigint")))
+    return agg.select(auc.alias("auc"), F.coalesce(F.col("n_pos"), F.lit(0)).cast("bigint")
+                      .alias("n_pos"),
+                      F.coalesce(F.col("n_neg"), F.lit(0)).cast("bigint").alias("n_neg"))
 
 
 def five_numbers(df: DataFrame, value_col: str, group_cols: Sequence[str]) -> DataFrame:

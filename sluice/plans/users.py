@@ -85,10 +85,13 @@ def validation_report_job(spark: SparkSession, tables_dir: str, out_dir: str | N
     reject_rows(checked).write.mode("overwrite").parquet(f"{out_dir}/rejected_users")
     error_rows(checked).write.mode("overwrite").parquet(f"{out_dir}/validation_errors")
     envelope.envelope_rejects(split).write.mode("overwrite").parquet(f"{out_dir}/bad_pages")
-    page_counts = split.agg(F.count(F.lit(1)).alias("pages"),
-                            F.count_if(F.col("split.reason").isNotNull()).alias("bad_pages"))
-    counts = summary(checked).select(F.col("total").alias("records"), "valid", "invalid")
-    return page_counts.crossJoin(counts)
+    pages_row = split.agg(F.count(F.lit(1)).alias("pages"),
+                          F.count_if(F.col("split.reason").isNotNull()).alias("bad_pages")).first()
+    records_row = summary(checked).first()
+    values = (pages_row["pages"], pages_row["bad_pages"], records_row["total"],
+              records_row["valid"], records_row["invalid"])
+    return spark.createDataFrame([values], "pages bigint, bad_pages bigint, records bigint, "
+                                           "valid bigint, invalid bigint")
 
 
 def validation_report(spark, tables_dir):
