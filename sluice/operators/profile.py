@@ -14,36 +14,55 @@ from sluice.functions.text import MISSING_TOKENS
 
 def table_shape(df: DataFrame) -> DataFrame:
     """One row per column: position, name, Spark type name and the table's row count."""
-    spark = df.sparkSession
-    schema = T.StructType([T.StructField("position", T.IntegerType()),
-                           T.StructField("column_name", T.StringType()),
-                           T.StructField("data_type", T.StringType()),
-                           T.StructField("row_count", T.LongType())])
-    n = df.count()
+    return shape_of(df.sparkSession, df.schema, df.count())
+
+
+def shape_of(spark, schema: T.StructType, rows: int) -> DataFrame:
+    """:func:`table_shape` for a schema whose row count is already known."""
+    out = T.StructType([T.StructField("position", T.IntegerType()),
+                        T.StructField("column_name", T.StringType()),
+                        T.StructField("data_type", T.StringType()),
+                        T.StructField("row_count", T.LongType())])
     return spark.createDataFrame(
-        [(i + 1, f.name, f.dataType.simpleString(), n) for i, f in enumerate(df.schema.fields)],
-        schema)
+        [(i + 1, f.name, f.dataType.simpleString(), rows) for i, f in enumerate(schema.fields)],
+        out)
 
 
-def null_counts(df: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
-    """Missing values per column in table order; text columns also count ``tokens``."""
+def missing_count_columns(fields: Sequence[T.StructField],
+                          tokens: Sequence[str] = MISSING_TOKENS,
+                          columns: Sequence | None = None) -> list:
+    """Aggregate columns ``__missing_<i>``: NULLs (and, for text, ``tokens``) per field.
+
+    ``columns`` may name other columns holding the fields' values, so the counts can share
+    one aggregate with other statistics of a derived projection.
+    """
+    columns = columns or [F.col(f"`{f.name}`") for f in fields]
     aggs = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
+    for i, (f, c) in enumerate(zip(fields, columns)):
         missing = c.isNull()
         if isinstance(f.dataType, T.StringType):
             missing = missing | c.isin(*tokens)
-        aggs.append(F.count_if(missing).alias(f.name))
-    wide = df.agg(*aggs)
+        aggs.append(F.count_if(missing).alias(f"__missing_{i}"))
+    return aggs
+
+
+def null_counts_from(wide: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
+    """The :func:`null_counts` table from a row holding :func:`missing_count_columns`."""
     stack = F.explode(F.array(*[
         F.struct(F.lit(i + 1).alias("pos"), F.lit(f.name).alias("column_name"),
-                 F.col(f"`{f.name}`").cast("bigint").alias("missing"))
-        for i, f in enumerate(df.schema.fields)]))
+                 F.col(f"__missing_{i}").cast("bigint").alias("missing"))
+        for i, f in enumerate(fields)]))
     return (wide.select(stack.alias("e"))
             .select("e.pos", "e.column_name", "e.missing")
             .orderBy("pos").drop("pos"))
 
 
+def null_counts(df: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+    """Missing values per column in table order; text columns also count ``tokens``."""
+    fields = df.schema.fields
+    return null_counts_from(df.agg(*missing_count_columns(fields, tokens)), fields)
+
+
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max per column."""
     long = long_values(df, columns)

@@ -167,14 +167,25 @@ def join_audit_query(spark, tables_dir):
                       "region", "manager")
 
 
+def audit_columns() -> list:
+    """Aggregate columns of one cleaning-audit row: missing region plus price cells, and
+    the largest price and quantity."""
+    return [(F.count_if(F.col("region").isNull()) + F.count_if(F.col("unit_price").isNull()))
+            .alias("__audit_missing"),
+            F.max("unit_price").alias("__audit_max_price"),
+            F.max("quantity").alias("__audit_max_quantity")]
+
+
+def audit_row_from(wide: DataFrame, stage: str) -> DataFrame:
+    """One audit row named ``stage`` from a row holding :func:`audit_columns`."""
+    return wide.select(F.lit(stage).alias("stage"),
+                       F.col("__audit_missing").cast("bigint").alias("missing"),
+                       F.col("__audit_max_price").alias("max_price"),
+                       F.col("__audit_max_quantity").alias("max_quantity"))
+
+
 def _audit_row(df: DataFrame, stage: str) -> DataFrame:
-    return df.agg(
-        (F.count_if(F.col("region").isNull()) + F.count_if(F.col("unit_price").isNull()))
-        .alias("missing"),
-        F.max("unit_price").alias("max_price"),
-        F.max("quantity").alias("max_quantity")).select(
-        F.lit(stage).alias("stage"), F.col("missing").cast("bigint"), "max_price",
-        "max_quantity")
+    return audit_row_from(df.agg(*audit_columns()), stage)
 
 
 def cleaning_audit_of(typed: DataFrame, clean_rows: DataFrame) -> DataFrame:
@@ -220,10 +231,19 @@ def clean_sales_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or new_run_dir(spark, "clean_sales")
     raw = orders(spark, tables_dir)
+    fields = raw.schema.fields
     typed = clean.normalize_types(raw)
+    # One scan of the raw rows gives the row count, the missing counts of the raw text
+    # and the audit of the typed rows before cleaning; it is stored as one row.
+    raw_copies = [F.col(f"`{f.name}`").alias(f"__raw_{i}") for i, f in enumerate(fields)]
+    wide = store(clean.normalize_types(raw.select("*", *raw_copies)).agg(
+        F.count(F.lit(1)).alias("__rows"),
+        *profile.missing_count_columns(fields, columns=[F.col(f"__raw_{i}")
+                                                        for i in range(len(fields))]),
+        *audit_columns()), "raw-profile")
     reports = {
-        "shape": profile.table_shape(raw),
-        "null_counts": profile.null_counts(raw),
+        "shape": profile.shape_of(spark, raw.schema, wide.first()["__rows"]),
+        "null_counts": profile.null_counts_from(wide, fields),
         "describe": profile.describe_numeric(typed, list(clean.ORDER_NUMBERS)),
     }
     dim = managers(spark, tables_dir)
@@ -231,15 +251,26 @@ def clean_sales_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     reports["join_audit"] = join_audit(filled, dim, "region", "manager")
     rows = store(clean_orders(raw, dim), "cleaned")
     reports["quality"] = gates.quality_gate(rows)
-    reports["cleaning_audit"] = cleaning_audit_of(typed, rows)
+    reports["cleaning_audit"] = audit_row_from(wide, "before").unionByName(
+        _audit_row(rows, "after"))
     with_cat = rows.where(F.col("category").isNotNull())
     reports["category_summary"] = agg.category_summary(rows)
     reports["sales_pivot"] = agg.pivot_totals(with_cat, "region", "category", "amount")
-    for name, table in reports.items():
-        table.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    write_reports(reports, out_dir)
     return rows, reports
 
 
+def write_reports(reports: dict, out_dir: str) -> None:
+    """Write each report as Parquet under ``out_dir``; independent writes are submitted
+    together so small report jobs share the executors instead of queueing."""
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=min(len(reports), 4) or 1) as pool:
+        done = [pool.submit(table.write.mode("overwrite").parquet, f"{out_dir}/{name}")
+                for name, table in reports.items()]
+        for f in done:
+            f.result()
+
+
 def clean_sales(spark, tables_dir):
     rows, _ = clean_sales_job(spark, tables_dir)
     return rows
