@@ -254,11 +254,16 @@ def churn_study_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out_dir = out_dir or new_run_dir(spark, "churn_study")
     from sluice.operators import profile
     rows = store(subscribers(spark, tables_dir), "subscribers")
+    fields = rows.schema.fields
+    # Row count, labelled rows and missing counts of every column in one aggregate.
+    wide = store(rows.agg(F.count(F.lit(1)).alias("__rows"), F.count("churn").alias("__labelled"),
+                          *profile.missing_count_columns(fields, ())), "subscriber-profile")
+    head = wide.first()
     reports = {
-        "shape": profile.table_shape(rows),
+        "shape": profile.shape_of(spark, rows.schema, head["__rows"]),
         "first_rows": rows.orderBy("customer_id").limit(5),
         "describe": profile.describe_numeric(rows, ml.NUMERIC_FEATURES),
-        "null_counts": profile.null_counts(rows, ()),
+        "null_counts": profile.null_counts_from(wide, fields),
         "class_distribution": class_distribution(spark, tables_dir),
         "class_profile": class_profile(spark, tables_dir),
         "rate_by_group": rate_by_group(spark, tables_dir),
@@ -277,8 +282,7 @@ def churn_study_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     best = next(r for r in t["grid"] if r[3])
     split_counts = {r["split"]: r["n"] for r in
                     t["split"].groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    counts = rows.agg(F.count(F.lit(1)).alias("rows"),
-                      F.count("churn").alias("labelled")).first()
+    counts = {"rows": head["__rows"], "labelled": head["__labelled"]}
     tp, cp = t_row["p_value"], c_row["p_value"]
     significant = tp is not None and cp is not None and tp < 0.05 and cp < 0.05
     values = (counts["rows"], counts["labelled"], tp, cp, significant,
