@@ -6,13 +6,14 @@ two texts agree on such a pick when they share the runs and their order, which m
 follow edit similarity rather than plain overlap. Texts that agree on a pick are candidates, and a
 candidate is a duplicate when aligning the words shows that few enough differ.
 
-Within the texts of one pick, each is first aligned with the smallest and the largest id only,
-which links large groups with few comparisons. Texts that are still apart are then compared in
-full, so no pair of candidates goes untested.
+The texts of one pick are split by length, since texts of very different length can't be alike.
+Each is aligned with the smallest and the largest id of its split only: that links a group of any
+size with two comparisons a text, and texts that differ from both meet again in other picks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +34,7 @@ LEAST_SIMILARITY = 0.8
 _random = np.random.default_rng(11)
 WORD_FACTORS = _random.integers(1, 2 ** 63, RUN_WORDS, np.uint64) | np.uint64(1)
 PICK_FACTORS = _random.integers(1, 2 ** 63, PICKS, np.uint64) | np.uint64(1)
+SHORT_FACTORS = PICK_FACTORS.astype(np.uint32)
 ORDER_FACTORS = _random.integers(1, 2 ** 63, RUNS_A_PICK, np.uint64) | np.uint64(1)
 HIGH_BITS = np.uint64(32)
 
@@ -65,25 +67,64 @@ def order_picks(words: np.ndarray) -> np.ndarray:
         words = np.concatenate([words, np.zeros(RUN_WORDS - len(words), np.uint64)])
     n = len(words) - RUN_WORDS + 1
     runs = sum(mixed(words[i:i + n] * factor) for i, factor in enumerate(WORD_FACTORS))
-    order = np.argsort(runs, kind="stable")
-    ranked = runs[order]
-    first = np.concatenate([[True], ranked[1:] != ranked[:-1]])
-    if not first.all():  # label repeats with their occurrence number
-        place = np.arange(n)
+    ranked = np.sort(runs)
+    if (ranked[1:] == ranked[:-1]).any():  # label repeats with their occurrence number
+        order = np.argsort(runs, kind="stable")
+        place, ranked = np.arange(n), runs[order]
+        first = np.concatenate([[True], ranked[1:] != ranked[:-1]])
         repeat = place - np.maximum.accumulate(np.where(first, place, 0))
         runs[order] = mixed((ranked + repeat.astype(np.uint64)) * WORD_FACTORS[0])
-    hashes = mixed(runs * PICK_FACTORS[:, None]) * PICK_FACTORS[0]
     least = min(RUNS_A_PICK, n)
-    chosen = np.argpartition(hashes, least - 1, axis=1)[:, :least] if n > least else \
-        np.broadcast_to(np.arange(n), (PICKS, n))
+    chosen = np.concatenate([smallest(runs, factors, least)
+                             for factors in np.array_split(SHORT_FACTORS, 1 + n // 100_000)])
     picked = runs[np.sort(chosen, axis=1)]
     return mixed((picked * ORDER_FACTORS[:least]).sum(1) * PICK_FACTORS + np.arange(PICKS, dtype=np.uint64))
 
 
+def smallest(runs: np.ndarray, factors: np.ndarray, least: int) -> np.ndarray:
+    """For each factor, the places of the ``least`` runs with the smallest hashes."""
+    hashes = (runs >> HIGH_BITS).astype(np.uint32) * factors[:, None]
+    # A few hashes lie below this bound; only where too few do must all be ordered.
+    bound = min(2 ** 32 - 1, 2 ** 32 * 6 * least // len(runs))
+    pick, place = np.nonzero(hashes <= np.uint32(bound))
+    counts = np.bincount(pick, minlength=len(factors))
+    if counts.min(initial=least) < least:
+        return np.argsort(hashes, axis=1, kind="stable")[:, :least]
+    order = np.lexsort((place, hashes[pick, place], pick))
+    return place[order[(np.cumsum(counts) - counts)[:, None] + np.arange(least)]]
+
+
+def fewest_edits(a: np.ndarray, b: np.ndarray) -> int:
+    """A lower bound: the words of the longer text b that a lacks, repeats counted."""
+    _, word = np.unique(np.concatenate([a, b]), return_inverse=True)
+    common = np.minimum(np.bincount(word[:len(a)], minlength=len(word)),
+                        np.bincount(word[len(a):], minlength=len(word))).sum()
+    return len(b) - int(common)
+
+
+def enough_edits(a: np.ndarray, b: np.ndarray, most: int) -> int:
+    """An upper bound: the edits between three-word runs that both texts hold in order."""
+    if len(a) < 3:
+        return len(b)
+    runs = lambda w: (w[:-2] * WORD_FACTORS[0] + w[1:-1] * WORD_FACTORS[1] + w[2:] * WORD_FACTORS[2])
+    a_runs, b_runs = runs(a.astype(np.uint64)), runs(b.astype(np.uint64))
+    order = np.argsort(b_runs, kind="stable")
+    place = np.minimum(np.searchsorted(b_runs[order], a_runs), len(b_runs) - 1)
+    to = order[place]
+    shared = np.flatnonzero((b_runs[to] == a_runs) & (np.abs(to - np.arange(len(to))) <= most))
+    at, first = np.unique((shared[:, None] + np.arange(3)).ravel(), return_index=True)
+    to = (to[shared][:, None] + np.arange(3)).ravel()[first]
+    rising = to > np.concatenate([[-1], np.maximum.accumulate(to)[:-1]]) if len(to) else np.zeros(0, bool)
+    at = np.concatenate([[-1], at[rising], [len(a)]])
+    to = np.concatenate([[-1], to[rising], [len(b)]])
+    return int((np.maximum(np.diff(at), np.diff(to)) - 1).sum())
+
+
 def within_edits(a: np.ndarray, b: np.ndarray, most: int) -> bool:
     """Whether at most ``most`` words must be inserted, removed or replaced to turn a into b.
 
-    Rows of the alignment are computed for the diagonals that such a path can reach.
+    Two bounds decide most pairs. For the others, rows of the alignment are computed over the
+    diagonals that such a path can reach.
     """
     if len(a) > len(b):
         a, b = b, a
@@ -98,6 +139,10 @@ def within_edits(a: np.ndarray, b: np.ndarray, most: int) -> bool:
     differ = a[::-1] != b[::-1][:len(a)]
     end = int(np.argmax(differ)) if differ.any() else len(a)
     a, b = a[:len(a) - end], b[:len(b) - end]
+    if fewest_edits(a, b) > most:
+        return False
+    if enough_edits(a, b, most) <= most:
+        return True
     slack = (most - longer) // 2
     width = longer + 2 * slack + 1
     steps = np.arange(width)
@@ -169,36 +214,29 @@ def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFra
     classes = store(rows.where("doc_id IS NOT NULL").groupBy("same")
                     .agg(F.min("doc_id").alias("id"), F.first("n_words").alias("n_words"),
                          F.first("picks").alias("picks")), "text_classes")
-    met = classes.select(F.explode("picks").alias("pick"), F.struct("id", "n_words").alias("text"))
-    shared = (met.groupBy("pick").agg(F.min("text").alias("low"), F.max("text").alias("high"))
-              .where("low.id != high.id"))
-    shared = store(met.join(shared, "pick"), "shared_picks")
-
-    def pairs(one: Column, other: Column) -> Column:
+    # Lengths of alike texts differ by a factor of at most ``least``, so such a pair lies in one
+    # band or in neighbouring ones; each text joins its own band and the next.
+    band = F.floor(F.log(F.greatest("n_words", F.lit(1))) / F.lit(-math.log(least))).cast("int")
+    met = classes.select(F.explode("picks").alias("pick"), "id", F.col("n_words").cast("int"))
+    shared = met.groupBy("pick").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    split = (met.join(shared.where("low != high").select("pick"), "pick")
+             .select("pick", F.struct("id", "n_words").alias("text"),
+                     F.explode(F.array(band, band + 1)).alias("band")))
+    ends = (split.groupBy("pick", "band").agg(F.min("text").alias("low"), F.max("text").alias("high"))
+            .where("low.id != high.id"))
+
+    def pair(one: Column, other: Column) -> Column:
         """The pair with the smaller id first, or null if its lengths alone rule it out."""
         longer = F.greatest(one["n_words"], other["n_words"])
         near = F.abs(one["n_words"] - other["n_words"]) <= F.floor((1 - least) * longer + 1e-9)
         return F.when((one["id"] != other["id"]) & near, F.struct(
             F.least(one["id"], other["id"]).alias("a"), F.greatest(one["id"], other["id"]).alias("b")))
 
-    first = (shared.select(F.explode(F.array(pairs(F.col("text"), F.col("low")),
-                                             pairs(F.col("text"), F.col("high")))).alias("pair"))
+    pairs = (split.join(ends, ["pick", "band"])
+             .select(F.explode(F.array(pair(F.col("text"), F.col("low")),
+                                       pair(F.col("text"), F.col("high")))).alias("pair"))
              .where("pair IS NOT NULL").select("pair.*").distinct())
-    words = rows.select("doc_id", "words")
-    first = store(first, "first_pairs")
-    links = verified(first, words, least)
-
-    groups = connected_components(links)
-    placed = (shared.select("pick", "text", F.col("text.id").alias("node")).join(groups, "node", "left")
-              .select("pick", "text", F.coalesce("component", "node").alias("component")))
-    apart = (placed.groupBy("pick").agg(F.min("component").alias("from"), F.max("component").alias("to"))
-             .where("from != to").select("pick"))
-    apart = store(placed.join(apart, "pick"), "texts_apart")
-    rest = (apart.alias("x").join(apart.alias("y"), (F.col("x.pick") == F.col("y.pick"))
-                                  & (F.col("x.component") < F.col("y.component")))
-            .select(pairs(F.col("x.text"), F.col("y.text")).alias("pair"))
-            .where("pair IS NOT NULL").select("pair.*").distinct().join(first, ["a", "b"], "left_anti"))
-    links = links.unionByName(verified(store(rest, "rest_pairs"), words, least))
+    links = verified(store(pairs, "pairs"), rows.select("doc_id", "words"), least)
     groups = connected_components(links)
 
     degree = (links.select(F.explode(F.array("a", "b")).alias("class_id")).groupBy("class_id")
@@ -216,9 +254,12 @@ def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFra
 
 
 def verified(pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) whose texts align; only texts that occur in a pair are moved twice."""
+    """The pairs (a, b) whose texts align; only texts that occur in a pair are moved twice.
+
+    Pairs grow with the corpus, so their ids are merged with the texts rather than broadcast.
+    """
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    needed = store(words.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "pair_texts")
+    needed = store(words.join(ids.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "pair_texts")
     side = lambda name: needed.select(F.col("doc_id").alias(name), F.col("words").alias(f"words_{name}"))
     return store(pairs.join(side("a"), "a").join(side("b"), "b")
                  .select("a", "b", "words_a", "words_b").mapInArrow(align(least), "a long, b long"), "links")
