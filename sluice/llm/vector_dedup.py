@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from sluice.llm.components import connected_components
 from sluice.sources.stored import store
 
-# A pair at cosine 0.93 shares a cell of one table with chance 0.10 and is missed by all with
-# chance 0.02; at 0.97 and above the chance of a miss is under 0.0001. Unrelated vectors meet in
-# a table with chance 0.00004.
-TABLES, DIRECTIONS, CELL = 36, 14, 2.0
+# A pair at cosine 0.93 shares a cell of some table with chance 0.89, at 0.95 with 0.97 and at 0.97
+# with 0.999. Unrelated vectors meet in a table with chance 0.000002; where a label holds many
+# millions of vectors, more directions and tables keep such meetings rare.
+TABLES, DIRECTIONS, CELL = 40, 18, 2.0
 BLOCK = 1024
 
 
