@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.numbers import clip, parse_decimal, round_half_even
 from sluice.functions.quantiles import exact_quantiles, long_values
-from sluice.functions.small import BROADCAST_MAX_ROWS
+from sluice.functions.small import broadcast_if_small
 from sluice.functions.text import MISSING_TOKENS, is_missing, null_tokens
 
 ORDER_NUMBERS = ("quantity", "unit_price", "discount")
@@ -223,9 +223,9 @@ def cleaning_statistics(typed: DataFrame, columns=ORDER_NUMBERS, group_col: str
             overall["__median_micros"] = int(row["median"])
     by_group = (gm.groupBy(group_col).pivot("column_name", fill_cols).agg(F.first("gmed"))
                 .select(group_col, *[F.col(c).alias(f"__median_{c}") for c in fill_cols]))
-    # One row per group at most; the stored count table bounds the number of groups.
-    by_group = F.broadcast(by_group) if n <= BROADCAST_MAX_ROWS else by_group
-    return by_group, overall
+    # One row per group: broadcast unless there are very many groups, however many rows or
+    # distinct values the groups hold.
+    return broadcast_if_small(by_group), overall
 
 
 def apply_cleaning(typed: DataFrame, by_group: DataFrame, overall: dict,

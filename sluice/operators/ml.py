@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
@@ -21,12 +22,12 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.tuning import CrossValidator
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.quantiles import exact_quantiles, long_values
+from sluice.sources.stored import store
 
 NUMERIC_FEATURES = ["senior", "tenure_months", "monthly_charges", "total_charges",
                     "num_services"]
@@ -295,22 +296,28 @@ def grid_search(train: DataFrame, folds_col: str = "fold", depths=GRID_DEPTHS,
     Returns ``(rows, best_model)`` where rows are ``(max_depth, min_leaf, mean_cv_auc,
     best)`` in listed order; ties go to the first setting listed.
     """
-    pipeline = churn_pipeline(None, 1, num_trees, seed)
-    rf = pipeline.getStages()[1]
+    prepare, rf = churn_pipeline(None, 1, num_trees, seed).getStages()
     settings = [(d, leaf) for d in depths for leaf in leaves]
     maps = [{rf.maxDepth: UNLIMITED_DEPTH if d is None else d, rf.minInstancesPerNode: leaf}
             for d, leaf in settings]
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability",
                                               labelCol="label", metricName="areaUnderROC",
                                               numBins=0)
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=maps, evaluator=evaluator,
-                        foldCol=folds_col, parallelism=parallelism, seed=seed)
-    cv_model = cv.fit(train)
-    metrics = list(cv_model.avgMetrics)
+    folds = sorted(r[0] for r in train.select(folds_col).distinct().collect())
+    metrics = [0.0] * len(maps)
+    for fold in folds:
+        # Preprocessing doesn't depend on the forest's settings: fit it once and keep the vectors.
+        vectors = store(prepare.fit(train.where(F.col(folds_col) != fold)).transform(train)
+                        .select(folds_col, "features", "label"), "fold_vectors")
+        fitting, held_out = vectors.where(F.col(folds_col) != fold), vectors.where(F.col(folds_col) == fold)
+        with ThreadPoolExecutor(parallelism) as pool:
+            scores = pool.map(lambda setting: evaluator.evaluate(
+                rf.copy(setting).fit(fitting).transform(held_out)), maps)
+            metrics = [total + score / len(folds) for total, score in zip(metrics, scores)]
     best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
     rows = [(d, leaf, float(m), i == best) for i, ((d, leaf), m) in
             enumerate(zip(settings, metrics))]
-    return rows, cv_model.bestModel
+    return rows, Pipeline(stages=[prepare, rf.copy(maps[best])]).fit(train)
 
 
 def confusion_report(scored: DataFrame, label_col: str = "churn",

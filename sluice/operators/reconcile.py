@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
-           T.DecimalType)
+from sluice.sources.stored import store_counted
+
+FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
+# Differences that an error message spells out; all of them are stored.
+SHOWN_DIFFERENCES = 20
 
 
 class ReconcileError(AssertionError):
@@ -22,7 +25,8 @@ def reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
     Columns are aligned by name and compared after casting both sides to the left's
     type. Keys match null-safely. ``issue`` is 'missing_left', 'missing_right' or
-    'differs'; numbers differ when ``|a - b| > atol + rtol * |b|``.
+    'differs'; fractional numbers differ when ``|a - b| > atol + rtol * |b|``, whole numbers
+    and other values when they are unequal.
     """
     keys = list(keys)
     values = [c for c in left.columns if c not in keys]
@@ -42,7 +46,7 @@ def reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str],
     cells = []
     for c in values:
         a, b = F.col(f"__l_{c}"), F.col(f"__r_{c}")
-        if isinstance(field_types[c], NUMERIC):
+        if isinstance(field_types[c], FRACTIONAL):
             bad = (F.abs(a.cast("double") - b.cast("double"))
                    > F.lit(atol) + F.lit(rtol) * F.abs(b.cast("double")))
             bad = bad | (a.isNull() != b.isNull())
@@ -67,7 +71,13 @@ def reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 
 def assert_agree(left: DataFrame, right: DataFrame, keys: Sequence[str], **tol) -> None:
-    """Raise :class:`ReconcileError` listing the differing keys and cells."""
-    diffs = reconcile(left, right, keys, **tol).limit(50).collect()
-    if diffs:
-        raise ReconcileError("results disagree: " + "; ".join(str(r.asDict()) for r in diffs))
+    """Raise :class:`ReconcileError` unless the tables agree.
+
+    All differing keys and cells are stored; the error names their number, their place and the
+    first few.
+    """
+    diffs, count = store_counted(reconcile(left, right, keys, **tol), "differences")
+    if count:
+        place = diffs.inputFiles()[0].rsplit("/", 1)[0]
+        first = "; ".join(str(r.asDict()) for r in diffs.take(SHOWN_DIFFERENCES))
+        raise ReconcileError(f"results disagree in {count} places, listed in {place}: {first}")

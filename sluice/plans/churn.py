@@ -6,8 +6,6 @@ blank and placeholder text into NULL and types the total charge.
 
 from __future__ import annotations
 
-import os
-import threading
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +15,7 @@ from sluice.functions.numbers import DECIMAL_TEXT, round_half_even
 from sluice.functions.text import MISSING_TOKENS_WITH_BLANK, null_tokens
 from sluice.operators import gates, ml, stats
 from sluice.session import new_run_dir
-from sluice.sources.tables import read_table, table_path
+from sluice.sources.tables import read_table
 from sluice.sources.stored import store
 
 CHURN_COLUMNS = ["customer_id", "churn", "senior", "tenure_months", "monthly_charges",
@@ -175,37 +173,16 @@ def random_forest(spark, tables_dir):
     return scored.select("customer_id", "churn", F.col("probability_churn").alias("probability"))
 
 
-_TUNED: dict = {}
-_TUNED_LOCK = threading.Lock()
-
-
-def _fingerprint(tables_dir: str) -> tuple:
-    path = table_path(tables_dir, "subscribers")
-    try:
-        st = os.stat(path)
-        return (os.path.abspath(path), st.st_size, st.st_mtime_ns)
-    except OSError:
-        return (path,)
-
-
-def tuned(spark: SparkSession, tables_dir: str):
-    """Split, folds, grid search and refit; reused within a process for the same input."""
-    key = (_fingerprint(tables_dir), id(spark.sparkContext))
-    with _TUNED_LOCK:
-        if key in _TUNED:
-            return _TUNED[key]
-        split = split_rows(spark, tables_dir)
-        folds = ml.with_label(training_folds(split))
-        rows, best = ml.grid_search(folds)
-        test = split.where(F.col("split") == "test")
-        scored = ml.churn_probability(best, test).select(
-            "customer_id", "churn", F.col("probability_churn").alias("probability"))
-        scored = scored.withColumn(
-            "prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0).cast("bigint"))
-        scored = store(scored, "scored")
-        result = {"split": split, "grid": rows, "model": best, "scored": scored, "test": test}
-        _TUNED[key] = result
-        return result
+def tuned(spark: SparkSession, tables_dir: str) -> dict:
+    """Split, folds, grid search and refit on the subscribers as they are now."""
+    split = split_rows(spark, tables_dir)
+    rows, best = ml.grid_search(ml.with_label(training_folds(split)))
+    test = split.where(F.col("split") == "test")
+    scored = ml.churn_probability(best, test).select(
+        "customer_id", "churn", F.col("probability_churn").alias("probability"))
+    scored = scored.withColumn(
+        "prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0).cast("bigint"))
+    return {"split": split, "grid": rows, "model": best, "scored": store(scored, "scored"), "test": test}
 
 
 GRID_SCHEMA = T.StructType([T.StructField("max_depth", T.IntegerType()),
