@@ -17,7 +17,7 @@ from sluice.sources.tables import read_table
 
 
 def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``chosen``."""
+    """The rows of ``docs`` whose doc_id is in ``chosen``; rows without a doc_id are dropped."""
     return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
 
 

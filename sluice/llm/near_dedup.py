@@ -23,13 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.components import connected_components
-from sluice.llm.words import MOST_WORDS, worker_value
+from sluice.llm.words import worker_value
 from sluice.sources.stored import store
 
 RUN_WORDS = 5
 # At half of the runs shared, 3 runs agree with chance 1/8 and one of 32 picks with 0.99.
 PICKS, RUNS_A_PICK = 32, 3
 LEAST_SIMILARITY = 0.8
+# Word hashes kept by one worker; hashing a rare word again costs little.
+MOST_HASHES = 150_000
 
 _random = np.random.default_rng(11)
 WORD_FACTORS = _random.integers(1, 2 ** 63, RUN_WORDS, np.uint64) | np.uint64(1)
@@ -43,7 +45,7 @@ class WordHashes(dict):
     """64-bit hashes of words, kept by the worker."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= MOST_WORDS:
+        if len(self) >= MOST_HASHES:
             self.clear()
         self[word] = value = xxhash.xxh64_intdigest(word)
         return value

@@ -14,10 +14,10 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
-# Words kept by one worker, about 200 bytes each; beyond that it starts afresh.
-MOST_WORDS = 1_500_000
+# Words kept by one worker, about 250 bytes each; beyond that it starts afresh.
+MOST_WORDS = 600_000
 # Texts of one batch are looked up in slices of about this many characters.
-SLICE_CHARS = 8_000_000
+SLICE_CHARS = 4_000_000
 
 
 def worker_value(key: tuple, make: Callable):
