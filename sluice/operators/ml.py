@@ -12,7 +12,6 @@
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -37,8 +36,7 @@ UNLIMITED_DEPTH = 30  # MLlib's deepest tree, standing in for "no depth limit"
 
 # ---- exact stratified ranking ---------------------------------------------------------
 
-def _bucket_bits(n_rows: int, rows_per_bucket: int = 1_000_000) -> int:
-    return max(0, min(16, math.ceil(math.log2(max(1, n_rows / rows_per_bucket)))))
+BUCKET_BITS = 12  # 4,096 hash ranges a class, each ranked on its own
 
 
 def rank_within_class(df: DataFrame, label_col: str, id_col: str, seed: int,
@@ -51,9 +49,7 @@ def rank_within_class(df: DataFrame, label_col: str, id_col: str, seed: int,
     sum inside the bucket, and the outcome is the same for any bucket count.
     """
     h = F.xxhash64(F.lit(seed), F.col(id_col))
-    bits = _bucket_bits(df.count())
-    with_hash = df.withColumn("__h", h).withColumn(
-        "__bucket", F.shiftright(F.col("__h"), 64 - bits) if bits else F.lit(0).cast("long"))
+    with_hash = df.withColumn("__h", h).withColumn("__bucket", F.shiftright("__h", 64 - BUCKET_BITS))
     counts = with_hash.groupBy(label_col, "__bucket").agg(F.sum(weight_col).alias("__bn"))
     before = Window.partitionBy(label_col).orderBy("__bucket").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -119,7 +115,7 @@ def stratified_split(df: DataFrame, label_col: str = "churn", id_col: str = "cus
     exactly, and the copies are expanded back at the end.
     """
     labelled = df.where(F.col(label_col).isNotNull())
-    distinct = collapse_copies(labelled)
+    distinct = store(collapse_copies(labelled), "distinct_rows")
     quotas = F.broadcast(class_quotas(distinct, label_col, test_fraction, "__copies"))
     ranked = rank_within_class(distinct, label_col, id_col, seed, "__copies").join(
         quotas, label_col)
@@ -140,7 +136,7 @@ def stratified_folds(df: DataFrame, label_col: str = "churn", id_col: str = "cus
     with ``c`` copies starting at rank ``r0`` sends to fold ``f`` the copies whose ranks are
     congruent to ``f``.
     """
-    distinct = collapse_copies(df)
+    distinct = store(collapse_copies(df), "distinct_rows")
     ranked = rank_within_class(distinct, label_col, id_col, seed + 1_000_003, "__copies")
     per_fold = []
     for f in range(k):
