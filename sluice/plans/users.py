@@ -27,13 +27,13 @@ def split_pages(spark, tables_dir) -> DataFrame:
 
 
 def checked_records(split: DataFrame) -> DataFrame:
-    return validate.check_users(envelope.envelope_records(split), "record")
+    return validate.check_records(envelope.envelope_records(split), validate.USER_SCHEMA, "record")
 
 
 def valid_rows(checked: DataFrame) -> DataFrame:
     ok = checked.where(F.size("errors") == 0)
     return ok.select("page_id", "record_index",
-                     *[F.col("v_" + n).alias(n) for n in validate.USER_VALUE_NAMES])
+                     *[F.col("v_" + n).alias(n) for n in validate.value_names(validate.USER_SCHEMA)])
 
 
 def reject_rows(checked: DataFrame) -> DataFrame:

@@ -8,19 +8,24 @@ from sluice.operators import clean
 from sluice.plans.report import prepare_sales_rows
 from sluice.plans.sales import clean_orders
 
-SMALL_SALES = [
-    ("A", "2025-01-01", "Seoul", "Food", "1", "100", "0"),
-    ("B", "2025-01-02", None, "Food", "2", None, "0.1"),
-    ("C", None, "Busan", "Food", "3", "-50", None),
-    ("D", "2025-01-04", "Seoul", "Food", "4", "130", "0"),
-    ("E", "2025-01-05", "Busan", "Food", "1000", "10000", "0.05"),
+# Two categories with gaps, a negative price and one far too large order each way to the fences.
+ORDERS = [
+    ("T1", "2026-05-01", "Oslo", "Tea", "1", "20", "0"),
+    ("T2", "2026-05-02", "Lyon", "Tea", "3", "24", "0.5"),
+    ("T3", "2026-05-03", None, "Tea", None, None, None),
+    ("T4", "2026-05-04", "Oslo", "Tea", "5", "28", "0.25"),
+    ("T5", "2026-05-06", "Lyon", "Tea", "7", None, "0"),
+    ("L1", "2026-05-08", "Oslo", "Lamp", "2", "30", "0.5"),
+    ("L2", "2026-05-09", "Lyon", "Lamp", "6", "-90", "0"),
+    ("L3", None, "Oslo", "Lamp", "8", "32", None),
+    ("L4", "2026-05-10", "Lyon", "Lamp", "200", "900", "0"),
 ]
 SCHEMA = ("order_id string, order_date string, region string, category string, "
           "quantity string, unit_price string, discount string")
 
 
 def small(spark):
-    return spark.createDataFrame(SMALL_SALES, SCHEMA)
+    return spark.createDataFrame(ORDERS, SCHEMA)
 
 
 def by_id(df, col):
@@ -45,63 +50,64 @@ def test_normalize_types_parses_and_never_fails(spark):
 def test_clean_price_fills_non_positive_with_group_median(spark):
     typed = clean.normalize_types(small(spark))
     prices = by_id(clean.clean_price(typed), "unit_price")
-    assert prices["B"] == 130.0 and prices["C"] == 130.0
+    assert (prices["T3"], prices["T5"]) == (24.0, 24.0)  # of 20, 24, 28
+    assert prices["L2"] == 32.0  # of 30, 32, 900
 
 
 def test_imputation_fills_region_discount_and_date(spark):
-    typed = clean.clean_price(clean.normalize_types(small(spark)))
-    filled = clean.impute_group_median(typed, ["discount"])
-    filled = clean.fill_constant(filled, "region", "Unknown")
+    filled = clean.impute_group_median(clean.normalize_types(small(spark)), ["discount"])
+    filled = clean.fill_constant(filled, "region", "elsewhere")
     filled = clean.impute_median_timestamp(filled, "order_date")
     rows = {r["order_id"]: r for r in filled.collect()}
-    assert rows["B"]["region"] == "Unknown"
-    assert rows["C"]["discount"] == 0.025
-    assert rows["C"]["order_date"] == datetime.datetime(2025, 1, 3)
+    assert (rows["T3"]["region"], rows["T3"]["discount"]) == ("elsewhere", 0.125)
+    assert rows["L3"]["discount"] == 0.0
+    assert rows["L3"]["order_date"] == datetime.datetime(2026, 5, 5)
 
 
 def test_median_date_can_fall_at_noon(spark):
-    df = spark.createDataFrame([("a", "2025-01-01"), ("b", "2025-01-02"), ("c", None)],
+    df = spark.createDataFrame([("p", None), ("q", "2026-07-13"), ("r", "2026-07-10")],
                                "order_id string, order_date string")
     out = by_id(clean.impute_median_timestamp(clean.normalize_types(df), "order_date"),
                 "order_date")
-    assert out["c"] == datetime.datetime(2025, 1, 1, 12, 0)
+    assert out["p"] == datetime.datetime(2026, 7, 11, 12, 0)
 
 
-def test_winsorize_keeps_rows_and_caps(spark):
-    df = spark.createDataFrame([(float(v),) for v in (10, 11, 12, 13, 1000)] + [(None,)],
+def test_winsorize_moves_both_tails_to_the_fences(spark):
+    # Quartiles 6 and 10, so the fences are 0 and 16.
+    df = spark.createDataFrame([(float(v),) for v in (8, 60, 5, 11, -70, 6, 9, 7, 10)] + [(None,)],
                                "q double")
-    out = clean.winsorize(df, ["q"]).collect()
-    values = [r["q"] for r in out]
-    assert len(values) == 6 and None in values
-    assert max(v for v in values if v is not None) == 16.0
-
-
-def test_remove_outliers_maxima_and_whole_quantity(spark):
-    prices = [100, 110, 120, 130, 10000]
-    qty = [1, 2, 3, 4, 1000]
-    df = spark.createDataFrame([(str(i), float(q), float(p)) for i, (q, p) in
-                                enumerate(zip(qty, prices))],
-                               "order_id string, quantity double, unit_price double")
-    out = clean.remove_outliers(df)
-    assert dict(out.dtypes)["quantity"] == "bigint"
-    row = out.agg(F.max("unit_price").alias("p"), F.max("quantity").alias("q")).first()
-    assert row["p"] == 160.0 and row["q"] == 7
+    values = [r["q"] for r in clean.winsorize(df, ["q"]).collect()]
+    assert values.count(None) == 1
+    assert sorted(v for v in values if v is not None) == [0, 5, 6, 7, 8, 9, 10, 11, 16]
 
 
-def test_whole_cleaning_recipe_golden_amounts(spark):
-    managers = spark.createDataFrame([("Seoul", "Kim"), ("Busan", "Lee")],
-                                     "region string, manager string")
-    out = {r["order_id"]: r for r in clean_orders(small(spark), managers).collect()}
-    assert [out[k]["unit_price"] for k in "ABCDE"] == [100.0, 115.0, 55.0, 130.0, 175.0]
-    assert [out[k]["quantity"] for k in "ABCDE"] == [1.0, 2.0, 3.0, 4.0, 7.0]
-    assert [out[k]["amount"] for k in "ABCDE"] == [100.0, 207.0, 161.0, 520.0, 1164.0]
-    assert out["C"]["order_date"] == datetime.datetime(2025, 1, 3)
-    assert out["B"]["manager"] is None and out["A"]["manager"] == "Kim"
+def test_remove_outliers_caps_prices_and_whole_quantities(spark):
+    # Price quartiles 42 and 46, quantity quartiles 12 and 16: nothing may pass 52 and 22.
+    rows = [(f"r{i}", float(10 + i), float(40 + i)) for i in range(8)] + [("big", 500.0, 9000.0)]
+    out = clean.remove_outliers(spark.createDataFrame(
+        rows, "order_id string, quantity double, unit_price double"))
+    assert dict(out.dtypes)["quantity"] == "bigint"
+    big = out.where("order_id = 'big'").first()
+    assert (big["unit_price"], big["quantity"]) == (52.0, 22)
+    assert by_id(out, "unit_price")["r3"] == 43.0
 
 
-def test_report_recipe_golden_amounts(spark):
-    out = by_id(prepare_sales_rows(small(spark)), "amount")
-    assert [out[k] for k in "ABCDE"] == [100.0, 230.0, 165.0, 520.0, 1225.0]
+def test_whole_cleaning_recipe(spark):
+    """Medians fill the gaps by category, then prices stay in 15 to 39 and quantities below 13."""
+    managers = spark.createDataFrame([("Oslo", "Ida")], "region string, manager string")
+    out = {r["order_id"]: r for r in clean_orders(small(spark), managers).collect()}
+    want = {"T1": (20, 1, 20), "T2": (24, 3, 36), "T3": (24, 4, 84), "T4": (28, 5, 105),
+            "T5": (24, 7, 168), "L1": (30, 2, 30), "L2": (15, 6, 90), "L3": (32, 8, 256),
+            "L4": (39, 13, 507)}
+    assert {k: (r["unit_price"], r["quantity"], r["amount"]) for k, r in out.items()} == want
+    assert out["L3"]["order_date"] == datetime.datetime(2026, 5, 5)
+    assert (out["T1"]["manager"], out["T2"]["manager"], out["T3"]["manager"]) == ("Ida", None, None)
+
+
+def test_report_recipe_ignores_discounts_and_keeps_unknown_quantities(spark):
+    """Without a quantity for T3 the quantity fence is 14, so L4 counts 14 times 39."""
+    assert by_id(prepare_sales_rows(small(spark)), "amount") == {
+        "T1": 20, "T2": 72, "T3": None, "T4": 140, "T5": 168, "L1": 60, "L2": 90, "L3": 256, "L4": 546}
 
 
 def test_clipping_keeps_nulls(spark):

@@ -15,7 +15,7 @@ from sluice.operators.reconcile import ReconcileError, assert_agree, reconcile
 def test_product_ids_must_fit(spark, value, valid):
     # A made-up product.
     record = json.dumps({"id": value, "name": "Mug", "category": "kitchen", "price": 3.5})
-    row = validate.check_products(spark.createDataFrame([(record,)], "data string"), "data").first()
+    row = validate.check_records(spark.createDataFrame([(record,)], "data string"), validate.PRODUCT_SCHEMA, "data").first()
     assert (len(row["errors"]) == 0) == valid and (row["v_id"] == 7) == valid
 
 

@@ -1,5 +1,9 @@
 """Envelope splitting and record validation on made-up records (invented for the tests)."""
 
+import json
+
+from pyspark.sql import functions as F
+
 from sluice.operators import validate
 from sluice.sources.envelope import split_envelope
 
@@ -18,71 +22,77 @@ def test_split_reasons():
     assert split_envelope('{"results": [{"v": NaN}], "results": [7]}') == (None, ["7"])
 
 
-GOOD = ('{"id": 1, "username": "u", "email": "u@x.io", "age": 30, "is_active": true, '
-        '"signup_date": "2024-01-02", "profile": {"country": "KR", "tier": "pro", '
-        '"score": 50}, "tags": ["a"]}')
+USER = {"id": 604, "username": "mira", "email": "mira@post.example", "age": 57, "is_active": False,
+        "signup_date": "2019-11-30", "profile": {"country": "NO", "tier": "basic", "score": 7.5},
+        "tags": ["north", "early"]}
+
+
+def user(**changed):
+    return json.dumps({k: v for k, v in (USER | changed).items() if v != "left out"})
+
+
+def profile(**changed):
+    return user(profile=USER["profile"] | changed)
 
 
-def errors_of(spark, texts):
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, r string")
-    rows = validate.check_users(df, "r").orderBy("i").collect()
+def errors_of(spark, texts, schema=validate.USER_SCHEMA):
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, r string")
+    rows = validate.check_records(df, schema, "r").orderBy("i").collect()
     return [[(e["loc"], e["type"]) for e in r["errors"]] for r in rows]
 
 
 def test_user_rules(spark):
     cases = [
-        GOOD,
-        GOOD.replace('"id": 1', '"id": "1"'),
-        GOOD.replace('"id": 1', '"id": 1.0'),
-        GOOD.replace('"age": 30', '"age": -5'),
-        GOOD.replace('"age": 30', '"age": 121'),
-        GOOD.replace('"email": "u@x.io"', '"email": "u@x.io\\n"'),
-        GOOD.replace('"email": "u@x.io", ', ''),
-        GOOD.replace('"score": 50', '"score": 150.0'),
-        GOOD.replace('"score": 50', '"score": "12.5"'),
-        GOOD.replace('"tags": ["a"]', '"tags": ["a", 2]'),
-        GOOD.replace(', "tags": ["a"]', ''),
-        GOOD.replace('"tags": ["a"]', '"tags": null'),
-        GOOD.replace('"profile": {"country": "KR", "tier": "pro", "score": 50}', '"profile": 3'),
-        GOOD.replace('"signup_date": "2024-01-02"', '"signup_date": 1704153600'),
-        GOOD.replace('"signup_date": "2024-01-02"', '"signup_date": "2024-01-02T10:00:00"'),
-        GOOD.replace('"id": 1', '"id": 1, "id": 2'),
-        "[1, 2]",
+        (user(), []),
+        (user(id="604"), [("id", "int_type")]),
+        (user(id=604.0), [("id", "int_type")]),
+        (user(age=-1), [("age", "greater_than_equal")]),
+        (user(age=400), [("age", "less_than_equal")]),
+        (user(email="mira@post.example\n"), [("email", "value_error")]),
+        (user(email="left out", is_active=1), [("email", "missing"), ("is_active", "bool_type")]),
+        (profile(score=100.5), [("profile.score", "less_than_equal")]),
+        (profile(score=" 8e1 "), []),
+        (profile(tier=None, country=47), [("profile.country", "string_type"), ("profile.tier", "string_type")]),
+        (user(tags=["north", None, 3]), [("tags.1", "string_type"), ("tags.2", "string_type")]),
+        (user(tags="left out"), []),
+        (user(tags=None), [("tags", "list_type")]),
+        (user(profile=["NO"]), [("profile", "model_type")]),
+        (user(profile="left out"), [("profile", "missing")]),
+        (user(signup_date=18230 * 86400), []),
+        (user(signup_date="2019-11-30T06:15:00"), [("signup_date", "date_from_datetime_inexact")]),
+        (user()[:-1] + ', "age": 58}', [("", "json_invalid")]),
+        ('"mira"', [("", "json_invalid")]),
+        (None, [("", "json_invalid")]),
     ]
-    got = errors_of(spark, cases)
-    assert got[0] == []
-    assert got[1] == [("id", "int_type")]
-    assert got[2] == [("id", "int_type")]
-    assert got[3] == [("age", "greater_than_equal")]
-    assert got[4] == [("age", "less_than_equal")]
-    assert got[5] == [("email", "value_error")]
-    assert got[6] == [("email", "missing")]
-    assert got[7] == [("profile.score", "less_than_equal")]
-    assert got[8] == []
-    assert got[9] == [("tags.1", "string_type")]
-    assert got[10] == []
-    assert got[11] == [("tags", "list_type")]
-    assert got[12] == [("profile", "model_type")]
-    assert got[13] == []
-    assert got[14][0][0] == "signup_date" and got[14][0][1].startswith("date")
-    assert got[15] == [("", "json_invalid")]
-    assert got[16] == [("", "json_invalid")]
-
-
-def test_product_rules_and_normalised_category(spark):
-    rows = ['{"id": 1, "name": "A", "category": " FOOD ", "price": 10.5}',
-            '{"id": "2", "name": "B", "category": "\\u00a0Book\\t", "price": "3"}',
-            '{"id": 3.0, "name": "C", "category": "x", "price": 1}',
-            '{"id": 4.5, "name": null, "category": "x", "price": -5}',
-            '{"name": "D", "category": "x"}']
+    assert errors_of(spark, [text for text, _ in cases]) == [errors for _, errors in cases]
+
+
+def test_product_rules_and_normalised_values(spark):
+    rows = ['{"id": 31, "name": "kettle", "category": "Kitchen ", "price": 44.9}',
+            '{"id": " 32.00", "name": "mug", "category": "\\u00a0KITCHEN\\n", "price": "6"}',
+            '{"id": 33.25, "name": ["pan"], "category": "", "price": -0.01}',
+            '{"name": "lid", "price": "cheap"}']
     df = spark.createDataFrame(list(enumerate(rows)), "i int, data string")
-    out = [r.asDict() for r in validate.check_products(df, "data").orderBy("i").collect()]
-    for r in out:
-        r.update(e=r["errors"], **{k: r["v_" + k] for k in ("id", "category", "price")})
-    assert [len(r["e"]) for r in out[:3]] == [0, 0, 0]
-    assert out[0]["category"] == "food" and out[1]["category"] == "book"
-    assert out[1]["id"] == 2 and out[1]["price"] == 3.0 and out[2]["id"] == 3
-    assert [(e["loc"], e["type"]) for e in out[3]["e"]] == [
-        ("id", "int_from_float"), ("name", "string_type"), ("price", "greater_than")]
-    assert [(e["loc"], e["type"]) for e in out[4]["e"]] == [("id", "missing"),
-                                                            ("price", "missing")]
+    out = validate.check_records(df, validate.PRODUCT_SCHEMA, "data").orderBy("i").collect()
+    assert [(r["v_id"], r["v_name"], r["v_category"], r["v_price"]) for r in out[:2]] == [
+        (31, "kettle", "kitchen", 44.9), (32, "mug", "kitchen", 6.0)]
+    assert [[(e["loc"], e["type"]) for e in r["errors"]] for r in out] == [
+        [], [], [("id", "int_from_float"), ("name", "string_type"), ("price", "greater_than")],
+        [("id", "missing"), ("category", "missing"), ("price", "float_parsing")]]
+
+
+def test_a_schema_of_ones_own(spark):
+    """A caller declares fields with rules and normalisers of their own, nested at any depth."""
+    def plate(f):
+        return F.when(~F.coalesce(f.get("string").rlike("^[A-Z]{2}[0-9]+$"), F.lit(False)),
+                      validate.error(f.loc, "plate"))
+
+    schema = (validate.Declared("car", fields=(
+        validate.Declared("plate", plate, lambda f: F.substring(f.get("string"), 1, 2)),
+        validate.Declared("owner", fields=(validate.Declared("name", validate.string, validate.as_type("string")),)))),)
+    texts = ['{"car": {"plate": "EL204", "owner": {"name": "Bo"}}}', '{"car": {"plate": 5, "owner": {}}}', "{}"]
+    assert errors_of(spark, texts, schema) == [
+        [], [("car.plate", "plate"), ("car.owner.name", "missing")], [("car", "missing")]]
+    assert validate.value_names(schema) == ["plate", "name"]
+    first = validate.check_records(spark.createDataFrame([(texts[0],)], "r string"), schema, "r").first()
+    assert (first["v_plate"], first["v_name"]) == ("EL", "Bo")
