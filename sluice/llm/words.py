@@ -8,12 +8,12 @@ the tokenizer itself, and looks it up from then on.
 from __future__ import annotations
 
 import os
+import string
+import struct
 import sys
 import types
 from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
-
 # Words kept by one worker, about 250 bytes each; beyond that it starts afresh.
 MOST_WORDS = 600_000
 # Texts of one batch are looked up in slices of about this many characters.
@@ -58,12 +58,12 @@ class WordTable(dict):
         if len(self) + len(new) > MOST_WORDS:
             self.clear()
             new = words
-        # A word is often a known one with a capital or with a comma or full stop behind it,
-        # which the tokenizer always cuts off a letter.
+        # A word is often a known one with a capital or with punctuation behind it, which the
+        # tokenizer always cuts off a letter as one piece.
         parts, rest = {}, set()
         for word in new:
-            mark = word[-1:] if word[-1:] in (",", ".") else ""
-            stem = plain_word(word[:-1] if mark else word)
+            letters = word.rstrip(string.punctuation)
+            mark, stem = word[len(letters):], plain_word(letters)
             if stem is None:
                 rest.add(word)
             else:
@@ -96,7 +96,7 @@ class WordTable(dict):
 
 
 def id_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def token_id_table(path: str) -> WordTable:

@@ -25,7 +25,7 @@ def encode():
 
 def test_word_lookup_equals_the_tokenizer(encode):
     rng = random.Random(5)
-    texts = ODD_TEXTS + ["".join(rng.choice("aB,. \n'sé1<|>\u0301") for _ in range(40)) for _ in range(2_000)]
+    texts = ODD_TEXTS + ["".join(rng.choice("aB,.!$_ \n'sé1<|>\u0301") for _ in range(40)) for _ in range(2_000)]
     table = WordTable(tokenizer_path(), list)
     for text, ids in zip(texts, table.look_up(texts)):
         assert sum(ids, []) == encode(text), repr(text)
