@@ -8,7 +8,7 @@ from sluice.operators import clean
 from sluice.plans.report import prepare_sales_rows
 from sluice.plans.sales import clean_orders
 
-# Two categories with gaps, a negative price and one far too large order each way to the fences.
+# Made up for the tests: two categories with gaps, a negative price and one far too large order.
 ORDERS = [
     ("T1", "2026-05-01", "Oslo", "Tea", "1", "20", "0"),
     ("T2", "2026-05-02", "Lyon", "Tea", "3", "24", "0.5"),
