@@ -7,6 +7,7 @@ suffice, each shuffles the remaining edges only, and no node's neighbours are ev
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +38,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if now == before:
             return stars.select("node", F.col("to").alias("component"))
         before = now
+
+
+def lowest_linked(linked: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each id of ``a`` and of ``b``, the smallest id reachable over ``linked`` (a row per a, a column per b)."""
+    low_a, low_b = a.copy(), b.copy()
+    far = np.iinfo(np.int64).max
+    while True:
+        new_b = np.minimum(low_b, np.where(linked, low_a[:, None], far).min(0))
+        new_a = np.minimum(low_a, np.where(linked, new_b[None, :], far).min(1))
+        if (new_a == low_a).all() and (new_b == low_b).all():
+            return low_a, low_b
+        low_a, low_b = new_a, new_b

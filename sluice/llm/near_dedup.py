@@ -7,8 +7,10 @@ follow edit similarity rather than plain overlap. Texts that agree on a pick are
 candidate is a duplicate when aligning the words shows that few enough differ.
 
 The texts of one pick are split by length, since texts of very different length can't be alike.
-Each is aligned with the smallest and the largest id of its split only: that links a group of any
-size with two comparisons a text, and texts that differ from both meet again in other picks.
+Each is first aligned with the smallest and the largest id of its split: that links most groups of
+any size with two comparisons a text. Where texts of a split are still in different groups, as with
+a passage that many texts quote, all pairs across groups are compared, block against block. Blocks
+hand on link counts and one spanning forest, never their pairs.
 """
 
 from __future__ import annotations
@@ -17,12 +19,13 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.components import connected_components
+from sluice.llm.components import connected_components, lowest_linked
 from sluice.llm.words import worker_value
 from sluice.sources.stored import store
 
@@ -32,6 +35,8 @@ PICKS, RUNS_A_PICK = 32, 3
 LEAST_SIMILARITY = 0.8
 # Word hashes kept by one worker; hashing a rare word again costs little.
 MOST_HASHES = 150_000
+# Texts and words of one block, on average.
+BLOCK, BLOCK_WORDS = 1024, 1_000_000
 
 _random = np.random.default_rng(11)
 WORD_FACTORS = _random.integers(1, 2 ** 63, RUN_WORDS, np.uint64) | np.uint64(1)
@@ -194,6 +199,69 @@ def align(least: float):
     return run
 
 
+def common_words(texts: list[np.ndarray], a: slice, b: slice) -> np.ndarray:
+    """How many words each text of ``a`` has in common with each of ``b``, repeats counted."""
+    owner = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
+    words = np.concatenate(texts).astype(np.uint64)
+    order = np.lexsort((words, owner))
+    owner, words, place = owner[order], words[order], np.arange(len(words))
+    first = np.ones(len(words), bool)
+    first[1:] = (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])
+    repeat = place - np.maximum.accumulate(np.where(first, place, 0))
+    _, word, texts_with = np.unique((words << HIGH_BITS) + repeat.astype(np.uint64),
+                                    return_inverse=True, return_counts=True)
+    # A word that only one text holds matters on the diagonal alone, which nobody reads.
+    column = np.where(texts_with > 1, np.cumsum(texts_with > 1) - 1, -1)[word]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(range(len(texts))[a]), len(range(len(texts))[b])), np.float32)
+    width = 4096
+    for start in range(0, int(column.max(initial=-1)) + 1, width):
+        part = slice(*np.searchsorted(column, [start, start + width]))
+        holds = np.zeros((len(texts), min(width, int(column[-1]) + 1 - start)), np.float32)
+        holds[owner[part], column[part] - start] = 1
+        common += holds[a] @ holds[b].T
+    return common
+
+
+def link_apart(least: float):
+    """Compare the texts of a pair of blocks that are in different groups.
+
+    A pair counts in the first pick that it shares, and there in the band of its longer text.
+    """
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        low, high, pick = rows["low"].iloc[0], rows["high"].iloc[0], rows["pick"].iloc[0]
+        rows = rows.sort_values("block", kind="stable")
+        n = int((rows["block"] == low).sum())
+        same = low == high
+        a, b = slice(0, n), slice(0 if same else n, len(rows))
+        if not n or n == len(rows) and not same:
+            return pd.DataFrame({"id": [], "links": [], "component": [], "to": []}).astype("int64")
+        texts = [np.frombuffer(words, np.uint32) for words in rows["words"]]
+        sizes, own = np.array([len(text) for text in texts]), rows["own"].to_numpy(bool)
+        component, picks = rows["component"].to_numpy(), np.stack(rows["picks"].to_numpy())
+        longer = np.maximum(sizes[a, None], sizes[None, b])
+        most = ((1 - least) * longer + 1e-9).astype(np.int64)
+        linked = ((component[a, None] != component[None, b]) & (own[a, None] | own[None, b])
+                  & (common_words(texts, a, b) >= longer - most))
+        if same:
+            linked = np.triu(linked, 1)
+        for i, j in zip(*np.nonzero(linked)):
+            x, y = i, j + b.start
+            linked[i, j] = (picks[x][np.argmax(picks[x] == picks[y])] == pick
+                            and within_edits(texts[x], texts[y], int(most[i, j])))
+        if same:
+            linked |= linked.T
+        low_a, low_b = lowest_linked(linked, component[a], component[b])
+        links, to = linked.sum(1), low_a
+        if not same:
+            links, to = np.concatenate([links, linked.sum(0)]), np.concatenate([low_a, low_b])
+        out = pd.DataFrame({"id": rows["id"].to_numpy(), "links": links, "component": component, "to": to})
+        return out[out["links"] > 0]
+
+    return compare
+
+
 def allowed_edits(words: int, least: float) -> int:
     return int((1 - least) * words + 1e-9)
 
@@ -240,13 +308,18 @@ def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFra
              .where("pair IS NOT NULL").select("pair.*").distinct())
     links = verified(store(pairs, "pairs"), rows.select("doc_id", "words"), least)
     groups = connected_components(links)
-
-    degree = (links.select(F.explode(F.array("a", "b")).alias("class_id")).groupBy("class_id")
-              .agg(F.count(F.lit(1)).alias("n_links")))
-    classes = (classes.select("same", F.col("id").alias("class_id")).join(degree, "class_id", "left")
-               .join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
-               .select("same", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                       F.coalesce("component", "class_id").alias("group_id")))
+    grouped = classes.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        "same", "id", F.col("n_words").cast("int"), "picks", F.coalesce("component", "id").alias("component"))
+    found = links_apart(grouped, band, rows.select("doc_id", "words"), least)
+    merged = connected_components(found.select(F.col("component").alias("a"), F.col("to").alias("b")))
+
+    degree = (links.select(F.explode(F.array("a", "b")).alias("id"), F.lit(1).cast("bigint").alias("links"))
+              .unionByName(found.select("id", "links")).groupBy("id").agg(F.sum("links").alias("n_links")))
+    classes = (grouped.select("same", "id", "component").join(degree, "id", "left")
+               .join(merged.select(F.col("node").alias("component"), F.col("component").alias("lowest")),
+                     "component", "left")
+               .select("same", F.col("id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+                       F.coalesce("lowest", "component").alias("group_id")))
     unnamed = rows.where("doc_id IS NULL").select(
         "doc_id", F.lit(None).cast("bigint").alias("class_id"), F.lit(0).cast("bigint").alias("n_links"),
         F.lit(None).cast("bigint").alias("group_id"))
@@ -255,6 +328,32 @@ def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFra
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("group_id"), F.lit(False))))
 
 
+def links_apart(texts: DataFrame, band: Column, words: DataFrame, least: float) -> DataFrame:
+    """Links between ``texts`` (id, n_words, picks, component) of different components that share a pick.
+
+    Returns ``id``, ``links``, ``component`` and ``to``, the smallest component that a block connects it with.
+    """
+    met = texts.select("id", "n_words", "component", F.explode("picks").alias("pick"))
+    several = lambda rows, *key: rows.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("n_words").alias("total"), F.min("component").alias("least"),
+        F.max("component").alias("most")).where("least != most").select(*key, "n", "total")
+    split = store(met.join(several(met, "pick").select("pick"), "pick")
+                  .select("pick", "id", "n_words", "component", F.posexplode(F.array(band, band + 1)).alias("next", "band")),
+                  "picks_apart")
+    # A large split is cut into blocks, and each pair of blocks is a task of its own.
+    blocks = F.greatest(F.ceil(F.col("n") / BLOCK), F.ceil(F.col("total") / BLOCK_WORDS)).cast("int")
+    placed = (split.join(several(split, "pick", "band"), ["pick", "band"]).withColumn("blocks", blocks)
+              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("pick", "band", "id", "component", "block", (F.col("next") == 0).alias("own"),
+                      F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    ids = split.select(F.col("id").alias("doc_id")).distinct()
+    needed = store(words.join(ids.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+                   .withColumnRenamed("doc_id", "id").join(texts.select("id", "picks"), "id"), "texts_apart")
+    return store(placed.join(needed, "id").groupBy("pick", "band", "low", "high")
+                 .applyInPandas(link_apart(least), "id long, links long, component long, to long"), "links_apart")
+
+
 def verified(pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) whose texts align; only texts that occur in a pair are moved twice.
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.components import connected_components
+from sluice.llm.components import connected_components, lowest_linked
 from sluice.sources.stored import store
 
 # A pair at cosine 0.93 shares a cell of some table with chance 0.89, at 0.95 with 0.97 and at 0.97
@@ -72,14 +72,7 @@ def link_blocks(least: float):
         if same:
             np.fill_diagonal(linked, False)
         ids_a, ids_b = a["rep"].to_numpy(), b["rep"].to_numpy()
-        low_a, low_b = ids_a.copy(), ids_b.copy()
-        far = np.iinfo(np.int64).max
-        while True:  # the smallest id reachable over links of this block
-            new_b = np.minimum(low_b, np.where(linked, low_a[:, None], far).min(0))
-            new_a = np.minimum(low_a, np.where(linked, new_b[None, :], far).min(1))
-            if (new_a == low_a).all() and (new_b == low_b).all():
-                break
-            low_a, low_b = new_a, new_b
+        low_a, low_b = lowest_linked(linked, ids_a, ids_b)
         out = pd.DataFrame({"rep": ids_a, "links": linked @ b["copies"].to_numpy(), "to": low_a})
         if not same:
             out = pd.concat([out, pd.DataFrame(

@@ -3,8 +3,9 @@ from collections import defaultdict
 
 import numpy as np
 
+from sluice.llm import near_dedup
 from sluice.llm.components import connected_components
-from sluice.llm.near_dedup import near_duplicates, within_edits
+from sluice.llm.near_dedup import common_words, near_duplicates, within_edits
 from sluice.llm.queries import near_duplicate_groups
 
 
@@ -66,6 +67,29 @@ def test_groups_match_brute_force(spark, tables_dir, documents):
     assert all(got[i] == i or want[got[i]] == want[i] for i in got)
 
 
+def test_copies_around_a_common_passage_are_found(spark, monkeypatch):
+    """Made-up texts in pairs: all quote one passage of 150 words, and a pair differs in 8 of its own words."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 400)
+    rng = random.Random(5)
+    word = lambda: f"w{rng.randrange(10 ** 9)}"
+    passage, rows = [word() for _ in range(150)], []
+    for pair in range(700):
+        own = [word() for _ in range(50)]
+        edited = list(own)
+        for at in rng.sample(range(50), 8):
+            edited[at] = word()
+        rows += [(pair, " ".join(passage + own)), (10_000 - pair, " ".join(passage + edited))]
+    found = {r.doc_id: (r.group_id, r.n_links) for r in near_duplicates(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: (min(i, 10_000 - i), 1) for i, _ in rows}
+
+
+def test_common_words_counts_repeats():
+    texts = [np.array(t, np.uint32) for t in ([1, 1, 2, 3], [1, 1, 1, 3], [], [2, 9])]
+    assert common_words(texts, slice(0, 2), slice(2, 4)).tolist() == [[0, 1], [0, 0]]
+    assert common_words(texts, slice(0, 1), slice(1, 4)).tolist() == [[3, 0, 1]]
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = sorted((r.doc_id or 0, r.group_id, r.kept) for r in near_duplicates(odd_docs).collect())
     assert rows == [(0, None, False), (1, 1, True), (2, 1, False), (3, 3, True), (4, 3, False), (5, 3, False),
