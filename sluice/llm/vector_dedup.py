@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from sluice.llm.components import connected_components, lowest_linked
 from sluice.sources.stored import store
 
-# A pair at cosine 0.93 shares a cell of some table with chance 0.89, at 0.95 with 0.97 and at 0.97
-# with 0.999. Unrelated vectors meet in a table with chance 0.000002; where a label holds many
-# millions of vectors, more directions and tables keep such meetings rare.
-TABLES, DIRECTIONS, CELL = 40, 18, 2.0
+# A pair at cosine 0.93 shares a cell of some table with chance 0.98, at 0.94 with 0.993 and at 0.95
+# with 0.998. Unrelated vectors rarely meet in any table; where a label holds many millions of
+# vectors, more directions and tables keep such meetings rare.
+TABLES, DIRECTIONS, CELL = 70, 18, 2.0
 BLOCK = 1024
 
 

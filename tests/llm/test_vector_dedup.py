@@ -1,7 +1,7 @@
 import numpy as np
 
 from sluice.llm import vector_dedup
-from sluice.llm.vector_dedup import link_vectors
+from sluice.llm.vector_dedup import cells, link_vectors
 
 
 def brute_force(rows):
@@ -43,3 +43,13 @@ def test_links_match_brute_force(spark, monkeypatch):
     assert sum(n for n, _ in got.values()) >= 0.98 * sum(n for n, _ in want.values())
     assert np.mean([got[i][1] == want[i][1] for i in want]) > 0.99
     assert link_vectors(table.where("false")).count() == 0
+
+
+def test_pairs_just_above_the_threshold_share_a_cell():
+    rng = np.random.default_rng(8)
+    unit = lambda v: v / np.linalg.norm(v, axis=1)[:, None]
+    a, other = unit(rng.standard_normal((4000, 64))), rng.standard_normal((4000, 64))
+    across = unit(other - (other * a).sum(1)[:, None] * a)
+    cosine = rng.uniform(0.93, 0.95, 4000)[:, None]
+    b = cosine * a + np.sqrt(1 - cosine ** 2) * across
+    assert (cells(a) == cells(b)).any(1).mean() > 0.975
