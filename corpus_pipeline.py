@@ -28,20 +28,32 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each distinct text."""
-    return only(docs, exact_dedup.deduplicate(docs).where("kept"))
+    """Keep one row of each distinct text, also where a document was delivered repeatedly."""
+    kept = exact_dedup.deduplicate(docs).where("kept").select("doc_id", F.unhex("text_sha256").alias("same_text"))
+    key = ["doc_id", "same_text"]
+    return (docs.withColumn("same_text", exact_dedup.text_digest(F.col("text"))).dropDuplicates(key)
+            .join(kept, key, "left_semi").select(*docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return only(docs, near_dedup.near_duplicates(docs).where("kept"))
+    """Keep one row of each group of near-duplicates, also where a document was delivered repeatedly."""
+    # Between two spaces, texts of the same words have the same digest.
+    words = F.concat(F.lit(" "), F.coalesce("text", F.lit("")), F.lit(" "))
+    return (only(docs, near_dedup.near_duplicates(docs).where("kept"))
+            .withColumn("same_words", exact_dedup.text_digest(words))
+            .dropDuplicates(["doc_id", "same_words"]).select(*docs.columns))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources meet their target weights."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*docs.columns))
+    """Repeat or leave out documents so that sources meet their target weights.
+
+    Equal rows share a key: their copies are added up and given to one of them.
+    """
+    rows = docs.withColumn("row_key", F.xxhash64(*docs.columns))
+    copies = (mixing.mix_sources(rows.select(F.col("row_key").alias("doc_id"), "source", "text"))
+              .groupBy(F.col("doc_id").alias("row_key")).agg(F.sum("copies").alias("copies")).where("copies > 0"))
+    return (rows.join(copies, "row_key").dropDuplicates(["row_key", "doc_id"])
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

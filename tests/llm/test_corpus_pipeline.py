@@ -5,7 +5,7 @@ import duckdb
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, drop_copies, drop_near_copies, mix_to_weights, run
 from sluice.sources.stored import store
 from sluice.sources.tables import read_table
 
@@ -30,3 +30,15 @@ def test_run_packs_every_token(spark, tables_dir):
     assert pieces.where("length * 4 != octet_length(ids)").count() == 0
     assert pieces.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").count() == 0
     assert pieces.count() > 0
+
+
+def test_repeated_rows(spark, tables_dir):
+    """Made-up documents, of which one was delivered four times."""
+    text = lambda i: " ".join(f"w{i}x{n}" for n in range(20))
+    rows = [(i, text(i), "a") for i in range(6)] + [(3, text(3), "a")] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for stage in (drop_copies, drop_near_copies):
+        assert sorted(r.doc_id for r in stage(spark, docs, tables_dir).collect()) == list(range(6))
+    # One source is its own target, so each row is taken once.
+    mixed = mix_to_weights(spark, docs, tables_dir).collect()
+    assert sorted(tuple(r) for r in mixed) == sorted(rows)
