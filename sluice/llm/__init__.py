@@ -10,6 +10,9 @@ Each module holds one operator as a plain function from DataFrames to DataFrames
 - ``secrets``: credentials in texts, by pattern and by local entropy.
 - ``quality``: boosted trees that score a text from its character statistics.
 - ``token_counts``, ``packing``: token counts and fixed-length training sequences.
+- ``pieces``: exact piece ids of a merge-type model, and the text they decode to.
+- ``runs``: stretches of words that repeat periodically, found and collapsed.
+- ``conversations``: the cheapest repair of damaged chat transcripts.
 - ``mixing``: how often each document is taken so that sources meet target weights.
 - ``sharding``: stable placement of documents on a tree of regions, racks and shards.
 

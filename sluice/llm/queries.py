@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import (exact_dedup, mixing, near_dedup, packing, quality, secrets, sharding,
+from sluice.llm import (exact_dedup, mixing, near_dedup, packing, pieces, quality, secrets, sharding,
                         token_counts, url_filter, vector_dedup)
 from sluice.sources.tables import read_table
 
@@ -78,3 +78,12 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate embeddings within each label."""
     return vector_dedup.link_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's piece ids and of the text that they decode to."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", pieces.encode_pieces(model)("text").alias("ids"))
+    return docs.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                       F.sha2(pieces.decode_pieces(model)("ids"), 256).alias("decoded_sha256"))

@@ -33,6 +33,12 @@ def worker_value(key: tuple, make: Callable):
     return values[key]
 
 
+def forget_newer_half(table: dict) -> None:
+    """Make room in a worker's cache. What is common is met early, so the older entries stay."""
+    for key in list(table)[len(table) // 2:]:
+        del table[key]
+
+
 def split_words(text: str) -> list[str]:
     """Cut at spaces, tabs and line ends; other white space stays for the tokenizer."""
     return text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
