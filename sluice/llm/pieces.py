@@ -22,19 +22,17 @@ from pyspark.sql.functions import arrow_udf
 from sluice.llm.words import forget_newer_half, worker_value
 
 # Stretches of text and pairs of pieces that one worker keeps, and positions matched at a time.
-MOST_STRETCHES, MOST_PAIRS, BLOCK = 500_000, 500_000, 4_096
+MOST_STRETCHES, MOST_PAIRS, BLOCK = 300_000, 250_000, 4_096
 SPACE = "▁"  # how the model writes a space
 
 
-class PieceTable(dict):
-    """Maps a stretch of text that merging never joins to its surroundings to its ids as bytes.
+class Pieces:
+    """The vocabulary and scores of a sentencepiece BPE model, and decoding with them.
 
-    Reads the vocabulary and scores of a sentencepiece BPE model with byte fallback, a space in
-    front of each text and no other normalisation.
+    The model has byte fallback, puts a space in front of each text and changes nothing else.
     """
 
     def __init__(self, path: str):
-        from ahocorasick import Automaton
         from sentencepiece import SentencePieceProcessor
         model = SentencePieceProcessor(model_file=path)
         self.score, self.packed, self.byte = {}, {}, [b""] * 256
@@ -55,6 +53,26 @@ class PieceTable(dict):
                 if piece[0] == " ":
                     self.spaced.add(number)
             self.surface.append(shown)
+
+    def decode(self, ids: list[int]) -> str:
+        """The text of ``ids``; each byte that is no valid UTF-8 becomes U+FFFD."""
+        marks = []
+        if not self.control.isdisjoint(ids):  # bytes on both sides of a mark are separate characters
+            marks = [i for i, number in enumerate(ids) if number in self.control]
+        runs = [ids[i:j] for i, j in zip([0] + [i + 1 for i in marks], marks + [len(ids)]) if i < j]
+        shown = [b"".join(map(self.surface.__getitem__, run)) for run in runs]
+        if runs and runs[0][0] in self.spaced:
+            shown[0] = shown[0][1:]  # the space put in front of every text
+        return "".join(run.decode(errors="each_byte") for run in shown)
+
+
+class PieceTable(dict):
+    """Maps a stretch of text that merging never joins to its surroundings to its ids as bytes."""
+
+    def __init__(self, path: str):
+        from ahocorasick import Automaton
+        pieces = Pieces(path)
+        self.score, self.packed, self.byte = pieces.score, pieces.packed, pieces.byte
         self.inner = {pair for piece in self.score for pair in zip(piece, piece[1:])}
         if not all(self.byte) or any(a != " " and b == " " for a, b in self.inner):
             raise ValueError(f"{path}: needs byte fallback, and pieces that hold spaces only in front")
@@ -154,21 +172,23 @@ class PieceTable(dict):
             return b""
         return b"".join(map(self.__getitem__, self.stretches(" " + text.replace(SPACE, " "))))
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``; each byte that is no valid UTF-8 becomes U+FFFD."""
-        marks = []
-        if not self.control.isdisjoint(ids):  # bytes on both sides of a mark are separate characters
-            marks = [i for i, number in enumerate(ids) if number in self.control]
-        runs = [ids[i:j] for i, j in zip([0] + [i + 1 for i in marks], marks + [len(ids)]) if i < j]
-        shown = [b"".join(map(self.surface.__getitem__, run)) for run in runs]
-        if runs and runs[0][0] in self.spaced:
-            shown[0] = shown[0][1:]  # the space put in front of every text
-        return "".join(run.decode(errors="each_byte") for run in shown)
-
 
 def piece_table(path: str) -> PieceTable:
+    """This worker's encoder."""
+    return worker_value(("piece table", path), lambda: PieceTable(path))
+
+
+def piece_texts(path: str) -> Pieces:
+    """This worker's decoder."""
     codecs.register_error("each_byte", lambda error: ("�", error.start + 1))
-    return worker_value(("pieces", path), lambda: PieceTable(path))
+    return worker_value(("pieces", path), lambda: Pieces(path))
+
+
+def slices(batches: Iterator[pa.Array], rows: int = 500) -> Iterator[pa.Array]:
+    """The batches in parts of few rows, so that a worker holds the results of few texts at once."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
 
 
 def encode_pieces(model_path: str) -> Callable:
@@ -180,7 +200,7 @@ def encode_pieces(model_path: str) -> Callable:
     @arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = piece_table(model_path)
-        for texts in batches:
+        for texts in slices(batches):
             packed = [table.encode(text.as_py()) for text in texts]
             offsets = np.concatenate([[0], np.cumsum([len(ids) // 4 for ids in packed])]).astype(np.int32)
             values = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(packed))])
@@ -193,9 +213,9 @@ def decode_pieces(model_path: str) -> Callable:
     """A column function from an array of piece ids to the text they stand for (null: empty)."""
     @arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = piece_table(model_path)
-        for lists in batches:
-            yield pa.array([table.decode(ids.values.to_numpy().tolist() if ids.is_valid else [])
+        pieces = piece_texts(model_path)
+        for lists in slices(batches):
+            yield pa.array([pieces.decode(ids.values.to_numpy().tolist() if ids.is_valid else [])
                             for ids in lists], pa.string())
 
     return decode

@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from sluice.llm.pieces import decode_pieces, encode_pieces, piece_table
+from sluice.llm.pieces import decode_pieces, encode_pieces, piece_table, piece_texts
 from sluice.llm.queries import document_pieces, tokenizer_path
 
 PATH = tokenizer_path("piece_bpe_32k.model")
@@ -34,7 +34,7 @@ def test_any_ids_decode_as_in_the_library(library):
     for _ in range(5_000):
         ids = [rng.choice([0, 1, 2, 229, 153, 132, 258, 259, 264, rng.randrange(260), rng.randrange(32_000)])
                for _ in range(rng.randrange(9))]
-        assert piece_table(PATH).decode(ids) == library.decode(ids), ids
+        assert piece_texts(PATH).decode(ids) == library.decode(ids), ids
 
 
 def test_documents(spark, tables_dir, documents, library):
