@@ -22,7 +22,7 @@ from pyspark.sql.functions import arrow_udf
 from sluice.llm.words import forget_newer_half, worker_value
 
 # Stretches of text and pairs of pieces that one worker keeps, and positions matched at a time.
-MOST_STRETCHES, MOST_PAIRS, BLOCK = 300_000, 250_000, 4_096
+MOST_STRETCHES, MOST_PAIRS, BLOCK = 400_000, 250_000, 4_096
 SPACE = "▁"  # how the model writes a space
 
 

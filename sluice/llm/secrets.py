@@ -3,7 +3,7 @@
 Patterns give the base spans. Beyond them, long runs of identifier characters are scanned with
 a sliding window whose Shannon entropy is kept up to date by the counts of the character that
 enters and the one that leaves. Each run is held to the threshold of the narrowest character
-class that it belongs to; runs on an allow-list (names, numbers, placeholders) are left alone.
+class that it belongs to; windows on an allow-list (names, numbers, placeholders) don't count.
 Everything runs as column expressions on one row at a time: no shuffle, no Python.
 """
 
@@ -25,10 +25,11 @@ ASSIGNED_CHARS = 8
 
 WINDOW = 20
 CANDIDATE = rf"[A-Za-z0-9+/=_-]{{{WINDOW},}}"
-# Words, numbers and identifiers put together from them, and texts that stand in for a secret.
-ALLOWED = (r"^[+/=_-]*(?:(?:[A-Za-z]+|[0-9]+)(?:[+/=_-]+|$))*$",
-           r"(?i)example|sample|placeholder|changeme|redacted|x{5}|(.)\1{5}",
-           r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$")
+# Only words and numbers that are kept apart don't mix letters with digits.
+MIXED = r"[A-Za-z][0-9]|[0-9][A-Za-z]"
+# Texts that stand in for a secret, and identifiers that aren't secret.
+PLACEHOLDER = r"(?i)example|sample|placeholder|changeme|redacted|x{5}|(.)\1{5}"
+HARMLESS_RUN = r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
 
 
 @dataclass(frozen=True)
@@ -49,37 +50,42 @@ SPAN = "array<struct<start:int,rank:int,stop:int,kind:string>>"
 MARK, STAND_IN = "\x01", "\x02"
 
 
-def window_entropy(run: Column, alphabet: str, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy (bits per character) of any ``window`` characters of ``run``.
+def holds_random_window(run: Column, bits: float, window: int = WINDOW) -> Column:
+    """Whether any ``window`` characters of ``run`` look random.
 
-    ``run`` holds at least ``window`` characters, all from ``alphabet``. A step updates the counts
-    and the sum of ``n * log2(n)`` for one character in and one out, so time is linear in the run.
+    They do if their Shannon entropy reaches ``bits`` per character and they mix letters with digits
+    and hold no placeholder. ``run`` is ASCII. A step updates the counts and the sum of
+    ``n * log2(n)`` for one character in and one out, so time is linear in the run.
     """
     term = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 1)])
-    place = lambda at: F.instr(F.lit(alphabet), F.substring(run, at, F.lit(1)))
-    start = F.struct(F.array_repeat(F.lit(0), len(alphabet)).alias("counts"),
-                     F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
+    numbers = F.lit(bytes(range(window + 1)))
+    code = lambda at: F.ascii(F.substring(run, at, F.lit(1)).cast("string")) + 1
+    start = F.struct(F.lit(bytes(128)).alias("counts"), F.lit(0.0).alias("total"), F.lit(False).alias("random"))
+
+    def move(state: Column, char: Column, by: int) -> Column:
+        """The state with one more or one less of a character."""
+        count = F.ascii(F.substring(state["counts"], char, F.lit(1)).cast("string"))
+        return F.struct(
+            F.overlay(state["counts"], F.substring(numbers, count + 1 + by, F.lit(1)), char).alias("counts"),
+            (state["total"] + F.element_at(term, count + 1 + by) - F.element_at(term, count + 1)).alias("total"),
+            state["random"].alias("random"))
+
+    def bound(value: Column, use) -> Column:
+        """``use(value)`` with the value computed once."""
+        return F.element_at(F.transform(F.array(value), use), 1)
+
+    def judge(state: Column, at: Column) -> Column:
+        recent = F.substring(run, at - window + 1, F.lit(window)).cast("string")
+        random = ((at >= window) & (F.lit(math.log2(window)) - state["total"] / window >= bits)
+                  & recent.rlike(MIXED) & ~recent.rlike(PLACEHOLDER))
+        return F.struct(state["counts"].alias("counts"), state["total"].alias("total"), random.alias("random"))
 
     def step(state: Column, at: Column) -> Column:
-        moved = F.struct(place(at).alias("into"),
-                         F.when(at > window, place(at - window)).otherwise(F.lit(0)).alias("out"))
+        left = F.when(at > window, move(state, code(at - window), -1)).otherwise(state)
+        moved = bound(left, lambda s: move(s, code(at), 1))
+        return F.when(state["random"], state).otherwise(bound(moved, lambda s: judge(s, at)))
 
-        def update(into: Column, out: Column) -> Column:
-            count = lambda where: F.element_at(state["counts"], where)
-            change = lambda where, by: (F.element_at(term, count(where) + 1 + by)
-                                        - F.element_at(term, count(where) + 1))
-            counts = F.transform(state["counts"], lambda n, i: n + F.when(i + 1 == into, 1).otherwise(0)
-                                 - F.when(i + 1 == out, 1).otherwise(0))
-            total = state["total"] + F.when(into == out, 0.0).otherwise(
-                change(into, 1) + F.when(out > 0, change(out, -1)).otherwise(0.0))
-            entropy = F.lit(math.log2(window)) - total / window
-            return F.struct(counts.alias("counts"), total.alias("total"),
-                            F.when(at >= window, F.greatest(state["best"], entropy))
-                            .otherwise(F.lit(0.0)).alias("best"))
-
-        return update(moved["into"], moved["out"])
-
-    return F.aggregate(F.sequence(F.lit(1), F.length(run)), start, step, lambda state: state["best"])
+    return F.aggregate(F.sequence(F.lit(1), F.length(run)), start, step, lambda state: state["random"])
 
 
 def found_spans(text: Column, pattern: str, judge) -> Column:
@@ -89,20 +95,25 @@ def found_spans(text: Column, pattern: str, judge) -> Column:
     cut at the marks, so every second piece is a match and lengths add up to positions.
     """
     marked = F.regexp_replace(F.replace(text, F.lit(MARK), F.lit(STAND_IN)), pattern, f"{MARK}$0{MARK}")
-    none = F.array().cast(SPAN)
 
     def step(state: Column, piece: Column) -> Column:
+        # Spans are gathered as text, since every step copies the state.
         stop = state["at"] + F.length(piece)
-        kind = F.when(state["hit"], judge(piece))
-        span = F.struct(state["at"].alias("start"), kind["rank"].alias("rank"), stop.alias("stop"),
-                        kind["kind"].alias("kind"))
+        span = F.transform(F.filter(F.array(judge(piece)), lambda kind: kind.isNotNull()), lambda kind: F.concat_ws(
+            ":", state["at"], kind["rank"], stop, kind["kind"], F.lit(",")))
         return F.struct(stop.alias("at"), (~state["hit"]).alias("hit"),
-                        F.when(state["hit"], F.concat(state["found"], F.array(span)))
+                        F.when(state["hit"], F.concat(state["found"], F.array_join(span, "")))
                         .otherwise(state["found"]).alias("found"))
 
-    spans = F.aggregate(F.split(marked, MARK), F.struct(F.lit(0).alias("at"), F.lit(False).alias("hit"),
-                                                        none.alias("found")), step, lambda s: s["found"])
-    return F.when(text.rlike(pattern), F.filter(spans, lambda s: s["kind"].isNotNull())).otherwise(none)
+    def read(span: Column) -> Column:
+        part = F.split(span, ":")
+        return F.struct(part[0].cast("int").alias("start"), part[1].cast("int").alias("rank"),
+                        part[2].cast("int").alias("stop"), part[3].alias("kind"))
+
+    found = F.aggregate(F.split(marked, MARK), F.struct(F.lit(0).alias("at"), F.lit(False).alias("hit"),
+                                                        F.lit("").alias("found")), step, lambda s: s["found"])
+    spans = F.transform(F.array_remove(F.split(found, ":,"), ""), read)
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPAN))
 
 
 def of_kind(rank: int, kind: str) -> Column:
@@ -111,16 +122,12 @@ def of_kind(rank: int, kind: str) -> Column:
 
 def judge_run(run: Column) -> Column:
     """The entropy kind of a run of identifier characters, or null when it looks harmless."""
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | run.rlike(pattern)
-    kind = F.when(allowed, F.lit(None))
+    kind = F.when(~run.rlike(MIXED) | run.rlike(HARMLESS_RUN), F.lit(None))
     for i, each in enumerate(CLASSES):
         fits = run.rlike(f"^[{each.alphabet.replace('-', '')}-]*$") if "-" in each.alphabet \
             else run.rlike(f"^[{each.alphabet}]*$")
-        random = F.when(window_entropy(run, each.alphabet) >= each.bits,
-                        of_kind(len(BASE_PATTERNS) + i, each.kind))
-        kind = kind.when(fits, random)
+        kind = kind.when(fits, F.when(holds_random_window(run.cast("binary"), each.bits),
+                                      of_kind(len(BASE_PATTERNS) + i, each.kind)))
     return kind
 
 
