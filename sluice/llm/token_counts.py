@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 
 from sluice.llm.words import WordTable, split_words, worker_value
 
-# What the broadcast table is drawn from, and its largest size (about 3 MB).
+# About how many openings the broadcast table is drawn from, and its largest size (about 3 MB).
 FREQUENT_FROM_DOCS, FREQUENT_FROM_CHARS, FREQUENT_WORDS = 2_000, 2_000, 50_000
 
 
 def frequent_lengths(docs: DataFrame, tokenizer_path: str) -> dict[str, int]:
-    """Token counts of the words met most often in the openings of a few documents."""
-    openings = docs.select(F.substring("text", 1, FREQUENT_FROM_CHARS)).limit(FREQUENT_FROM_DOCS)
-    seen = Counter(word for row in openings.toLocalIterator() for word in split_words(row[0] or ""))
+    """Token counts of the words met most often in the openings of documents drawn from the whole table."""
+    share = min(1.0, FREQUENT_FROM_DOCS / max(docs.count(), 1))
+    openings = docs.select(F.substring("text", 1, FREQUENT_FROM_CHARS)).sample(share, seed=1)
+    seen = Counter(word for row in openings.collect() for word in split_words(row[0] or ""))
     words = {word for word, _ in seen.most_common(FREQUENT_WORDS)}
     table = WordTable(tokenizer_path, len)
     table.learn(words)

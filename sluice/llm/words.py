@@ -14,8 +14,10 @@ import sys
 import types
 from collections.abc import Callable, Iterable, Iterator
 
-# Words kept by one worker, about 250 bytes each; beyond that it starts afresh.
+# Words kept by one worker, about 250 bytes each.
 MOST_WORDS = 600_000
+# New words are encoded so many at a time.
+WORDS_AT_ONCE = 1_000
 # Texts of one batch are looked up in slices of about this many characters.
 SLICE_CHARS = 4_000_000
 
@@ -57,16 +59,29 @@ class WordTable(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.value = value
+        # Pieces that end a word are marked in the vocabulary.
+        self.last = {number for piece, number in self.tokenizer.get_vocab().items() if piece.endswith("</w>")}
+
+    def encode_plain(self, words: list[str]) -> list[list[int]]:
+        """The ids of plain words, which the tokenizer takes as one word each, encoded in one go."""
+        ids, first, found = self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, 0, []
+        for at, number in enumerate(ids, 1):
+            if number in self.last:
+                found.append(ids[first:at])
+                first = at
+        if first < len(ids) or len(found) != len(words):
+            raise ValueError("the tokenizer doesn't mark where words end")
+        return found
 
     def learn(self, words: set[str]) -> None:
         """Make sure that all of ``words`` are held."""
         new = words.difference(self.keys())
         if len(self) + len(new) > MOST_WORDS:
-            self.clear()
-            new = words
+            forget_newer_half(self)
+            new = words.difference(self.keys())
         # A word is often a known one with a capital or with punctuation behind it, which the
         # tokenizer always cuts off a letter as one piece.
-        parts, rest = {}, set()
+        parts, plain, rest = {}, set(), set()
         for word in new:
             letters = word.rstrip(string.punctuation)
             mark, stem = word[len(letters):], plain_word(letters)
@@ -74,9 +89,13 @@ class WordTable(dict):
                 rest.add(word)
             else:
                 parts[word] = (stem, mark)
-                rest.add(stem)
+                plain.add(stem)
                 if mark:
                     rest.add(mark)
+        plain = [word for word in plain if word not in self]
+        for first in range(0, len(plain), WORDS_AT_ONCE):
+            some = plain[first:first + WORDS_AT_ONCE]
+            self.update(zip(some, map(self.value, self.encode_plain(some))))
         rest = [word for word in rest if word not in self]
         for word, encoding in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self[word] = self.value(encoding.ids)
