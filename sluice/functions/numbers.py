@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sluice.functions.text import strip_space
 
 # An optional sign, digits, and optionally a '.' followed by digits.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_decimal(col: Column) -> Column:

@@ -19,7 +19,7 @@ from sluice.functions.text import MISSING_TOKENS, is_missing, null_tokens
 
 ORDER_NUMBERS = ("quantity", "unit_price", "discount")
 # A year of four digits, then month and day of one or two digits, separated by '-'.
-ORDER_DATE_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+ORDER_DATE_TEXT = r"\A([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 
 
 def parse_order_date(col):

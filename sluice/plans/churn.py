@@ -6,6 +6,7 @@ blank and placeholder text into NULL and types the total charge.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -199,10 +200,72 @@ def score_rows(spark, tables_dir):
     return tuned(spark, tables_dir)["scored"]
 
 
+def report_table(scored: DataFrame) -> DataFrame:
+    return scored.sparkSession.createDataFrame(
+        ml.confusion_report(scored), "label string, precision double, recall double, f1 double, support bigint")
+
+
 def classification_report(spark, tables_dir):
-    rows = ml.confusion_report(score_rows(spark, tables_dir))
-    return spark.createDataFrame(rows, "label string, precision double, recall double, "
-                                       "f1 double, support bigint")
+    return report_table(score_rows(spark, tables_dir))
+
+
+def saved_model(spark, tables_dir) -> str:
+    """Tune a model on the labelled subscribers and save it; returns its folder."""
+    path = f"{new_run_dir(spark, 'churn_model')}/model"
+    tuned(spark, tables_dir)["model"].write().save(path)
+    return path
+
+
+def score_unknown(rows: DataFrame, model_dir: str) -> DataFrame:
+    """Churn probability and prediction of each subscriber without a label, by a saved model.
+
+    Nothing is fitted, so a score doesn't depend on the other rows. Missing and unknown values are
+    treated as in training; repeated rows of a subscriber give one.
+    """
+    from pyspark.ml import PipelineModel
+    unknown = rows.where(F.col("churn").isNull()).dropDuplicates(["customer_id"])
+    scored = ml.churn_probability(PipelineModel.load(model_dir), unknown)
+    return scored.select("customer_id", F.col("probability_churn").alias("probability"),
+                         (F.col("probability_churn") > 0.5).cast("bigint").alias("prediction"))
+
+
+def score_unlabelled(spark, tables_dir):
+    return score_unknown(subscribers(spark, tables_dir), saved_model(spark, tables_dir))
+
+
+def feature_reliance(test: DataFrame, model_dir: str, features=ml.NUMERIC_FEATURES + ml.CATEGORICAL_FEATURES,
+                     repeats: int = 5, seed: int = 42, rows_per_group: int = 100_000) -> DataFrame:
+    """How much a saved model's ROC AUC over ``test`` falls when one feature's values are exchanged.
+
+    Rows are dealt at random into groups of about ``rows_per_group`` and each takes the value of the
+    next one in a random order, so no task orders all rows. Returns ``feature``, ``auc`` and
+    ``auc_drop``, the mean over ``repeats``.
+    """
+    from pyspark.ml import PipelineModel
+    model = PipelineModel.load(model_dir)
+    test = store(test.withColumn("row", F.monotonically_increasing_id()), "test_rows")
+    groups = max(1, round(test.count() / rows_per_group))
+
+    def auc(rows: DataFrame) -> float | None:
+        return stats.roc_auc(ml.churn_probability(model, rows), "probability_churn", "churn").first()["auc"]
+
+    def exchanged(feature: str, repeat: int) -> DataFrame:
+        draw = F.xxhash64("row", F.lit(f"{seed}-{feature}-{repeat}"))
+        order = Window.partitionBy(F.pmod(draw, F.lit(groups))).orderBy(F.xxhash64(draw), "row")
+        whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        last = F.lead("row").over(order).isNull()
+        return test.withColumn(feature, F.when(last, F.first(feature).over(whole)).otherwise(F.lead(feature).over(order)))
+
+    whole = auc(test)
+    with ThreadPoolExecutor(4) as pool:
+        runs = {feature: [pool.submit(auc, exchanged(feature, i)) for i in range(repeats)] for feature in features}
+        rows = [(feature, whole, None if whole is None else whole - sum(run.result() for run in done) / repeats)
+                for feature, done in runs.items()]
+    return test.sparkSession.createDataFrame(rows, "feature string, auc double, auc_drop double")
+
+
+def churn_drivers(spark, tables_dir):
+    return feature_reliance(split_rows(spark, tables_dir).where("split = 'test'"), saved_model(spark, tables_dir))
 
 
 def save_and_reload(spark, model, test: DataFrame, out_dir: str) -> DataFrame:
@@ -251,7 +314,7 @@ def churn_study_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     c_row = stats.chi_square_test(cells, "contract", "churn").first()
     t = tuned(spark, tables_dir)
     auc = stats.roc_auc(t["scored"], "probability", "churn").first()["auc"]
-    reports["classification_report"] = classification_report(spark, tables_dir)
+    reports["classification_report"] = report_table(t["scored"])
     for name, table in reports.items():
         table.write.mode("overwrite").parquet(f"{out_dir}/{name}")
     save_and_reload(spark, t["model"], t["test"], out_dir).write.mode("overwrite").parquet(

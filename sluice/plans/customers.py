@@ -35,7 +35,7 @@ def activity_by_profile(profiles: DataFrame, events: DataFrame) -> DataFrame:
                      spent("refund").alias("refunds")))
     both = profiles.join(per_user, F.col("id") == F.col("user_id"), "full")
     return both.groupBy("country", "tier").agg(
-        F.count(F.lit(1)).alias("users"), F.count("events").alias("active_users"),
+        F.count(F.coalesce("id", "user_id")).alias("users"), F.count("events").alias("active_users"),
         F.coalesce(F.sum("events"), F.lit(0)).cast("bigint").alias("events"),
         F.coalesce(F.sum("purchases"), F.lit(0.0)).alias("purchase_amount"),
         F.coalesce(F.sum("refunds"), F.lit(0.0)).alias("refund_amount"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sluice.sources.tables import read_table
 
 # Log time text: yyyy-MM-ddTHH:mm:ss.
-LOG_TIME_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+LOG_TIME_TEXT = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 DELIVERED_TABLES = ("web_logs", "shop_orders", "app_events", "subscribers", "product_service")
 
 

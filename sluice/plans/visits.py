@@ -7,7 +7,7 @@ compared across midnight.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.sources.tables import read_table
@@ -17,12 +17,10 @@ VISITOR = ["ip", "user_agent"]
 
 
 def join_spans(spans: DataFrame, within: list[str], gap_seconds: int) -> DataFrame:
-    """Join spans (started_at, ended_at, requests, errors) at most ``gap_seconds`` apart.
-
-    Spans of one group of ``within`` must not overlap.
-    """
+    """Join spans (started_at, ended_at, requests, errors) that overlap or are at most ``gap_seconds`` apart."""
     in_order = Window.partitionBy(*within).orderBy("started_at")
-    pause = F.timestamp_diff("SECOND", F.lag("ended_at").over(in_order), F.col("started_at"))
+    ended = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.timestamp_diff("SECOND", ended, F.col("started_at"))
     begins = F.when(pause <= gap_seconds, 0).otherwise(1)
     return (spans.withColumn("begins", begins).withColumn("visit", F.sum("begins").over(in_order))
             .groupBy(*within, "visit")
@@ -31,6 +29,23 @@ def join_spans(spans: DataFrame, within: list[str], gap_seconds: int) -> DataFra
             .drop("visit"))
 
 
+def line_time() -> Column:
+    """When a log line was written, by its own timestamp; NULL if that isn't readable."""
+    parts = [F.regexp_extract("timestamp", LINE_TIME_TEXT, i).cast("int") for i in range(1, 7)]
+    return F.when(F.col("timestamp").rlike(LINE_TIME_TEXT), F.try_make_timestamp_ntz(*parts))
+
+
+def daily_spans(lines: DataFrame, gap_minutes: int) -> DataFrame:
+    """Lines (ip, user_agent, started_at, status) as visits within each day."""
+    seconds = (lines.groupBy(*VISITOR, "started_at")
+               .agg(F.count(F.lit(1)).alias("requests"),
+                    F.count_if(F.col("status").startswith("5")).alias("errors"))
+               .withColumn("ended_at", F.col("started_at"))
+               .withColumn("day", F.to_date("started_at")))
+    return join_spans(seconds, [*VISITOR, "day"], gap_minutes * 60).select(
+        *VISITOR, "started_at", "ended_at", "requests", "errors")
+
+
 def group_visits(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """One row per visit: a client's lines with no pause longer than ``gap_minutes``.
 
@@ -38,16 +53,8 @@ def group_visits(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
     one. Repeated lines count each time; lines without a readable timestamp belong to no visit.
     ``errors`` counts lines with a 5xx status.
     """
-    parts = [F.regexp_extract("timestamp", LINE_TIME_TEXT, i).cast("int") for i in range(1, 7)]
-    at = F.when(F.col("timestamp").rlike(LINE_TIME_TEXT), F.try_make_timestamp_ntz(*parts))
-    seconds = (logs.select(*VISITOR, at.alias("started_at"), "status").where("started_at IS NOT NULL")
-               .groupBy(*VISITOR, "started_at")
-               .agg(F.count(F.lit(1)).alias("requests"),
-                    F.count_if(F.col("status").startswith("5")).alias("errors"))
-               .withColumn("ended_at", F.col("started_at"))
-               .withColumn("day", F.to_date("started_at")))
-    daily = join_spans(seconds, [*VISITOR, "day"], gap_minutes * 60)
-    return join_spans(daily, VISITOR, gap_minutes * 60).select(
+    lines = logs.select(*VISITOR, line_time().alias("started_at"), "status").where("started_at IS NOT NULL")
+    return join_spans(daily_spans(lines, gap_minutes), VISITOR, gap_minutes * 60).select(
         *VISITOR, "started_at", "ended_at", "requests", "errors")
 
 
