@@ -42,3 +42,17 @@ def test_repeated_rows(spark, tables_dir):
     # One source is its own target, so each row is taken once.
     mixed = mix_to_weights(spark, docs, tables_dir).collect()
     assert sorted(tuple(r) for r in mixed) == sorted(rows)
+
+
+def test_documents_without_ids_stay(spark, tables_dir):
+    """Made-up documents, most without an id; two of those are the same row."""
+    text = lambda i: " ".join(f"w{i}x{n}" for n in range(20))
+    rows = [(1, text(1), "a"), (None, text(2), "a"), (None, text(3), None), (None, text(3), None), (None, text(1), "a"), (2, None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for stage in (drop_copies, drop_near_copies):
+        kept = stage(spark, docs, tables_dir)
+        assert kept.columns == docs.columns
+        rows = sorted((r.text or "", r.doc_id) for r in kept.collect())
+        assert [t for t, _ in rows] == ["", text(1), text(2), text(3)] and rows[1][1] == 1
+    for _, stage in STAGES[1:]:
+        assert stage(spark, docs.where("false"), tables_dir).count() == 0
