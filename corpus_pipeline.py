@@ -16,19 +16,27 @@ from sluice.sources.stored import store
 from sluice.sources.tables import read_table
 
 
+def identified(docs: DataFrame) -> DataFrame:
+    """``docs`` with a doc_id made from the row where it has none, above 2**62 so that given ids go first."""
+    made = F.xxhash64(*docs.columns).bitwiseAND(F.lit(2 ** 62 - 1)).bitwiseOR(F.lit(2 ** 62))
+    return docs.withColumn("doc_id", F.coalesce("doc_id", made))
+
+
 def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``chosen``; rows without a doc_id are dropped."""
+    """The rows of ``docs`` whose doc_id is in ``chosen``."""
     return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects."""
+    docs = identified(docs)
     model = quality.fit_quality(docs, read_table(spark, sf_dir, "labels"))
     return only(docs, quality.score_quality(docs, model).where("predicted = 1"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each distinct text, also where a document was delivered repeatedly."""
+    docs = identified(docs)
     kept = exact_dedup.deduplicate(docs).where("kept").select("doc_id", F.unhex("text_sha256").alias("same_text"))
     key = ["doc_id", "same_text"]
     return (docs.withColumn("same_text", exact_dedup.text_digest(F.col("text"))).dropDuplicates(key)
@@ -37,6 +45,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near-duplicates, also where a document was delivered repeatedly."""
+    docs = identified(docs)
     # Between two spaces, texts of the same words have the same digest.
     words = F.concat(F.lit(" "), F.coalesce("text", F.lit("")), F.lit(" "))
     return (only(docs, near_dedup.near_duplicates(docs).where("kept"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from sluice.plans import churn, delivery, events, logs, products, report, sales
+from sluice.plans import churn, delivery, events, funnel, incidents, logs, products, report, sales
 from tests.helpers import assert_same_rows, duckdb_rows
 
 TABLES = ["web_logs", "shop_orders", "region_managers", "app_events", "subscribers",
@@ -46,6 +46,8 @@ CASES = [
     (products.dead_letters, products.DEAD_LETTERS_REFERENCE_SQL),
     (products.fetch_summary, products.FETCH_SUMMARY_REFERENCE_SQL),
     (products.collect_with_dead_letters, products.COLLECT_WITH_DEAD_LETTERS_REFERENCE_SQL),
+    (incidents.error_spikes, incidents.ERROR_SPIKES_REFERENCE_SQL),
+    (funnel.purchase_funnel, funnel.PURCHASE_FUNNEL_REFERENCE_SQL),
     (delivery.duplicate_rows, delivery.DUPLICATE_ROWS_REFERENCE_SQL),
     (delivery.late_log_lines, delivery.LATE_LOG_LINES_REFERENCE_SQL),
 ]
