@@ -8,7 +8,8 @@ Subpackages:
   validation, statistics, machine learning).
 - ``plans``: whole jobs bound to named input tables, each a function of
   ``(spark, tables_dir)`` that returns a DataFrame.
-- ``streaming``: Structured Streaming versions of the log counters and the sales report.
+- ``streaming``: Structured Streaming jobs: log counters, visits, the sales report and tables
+  with one current row per key.
 """
 
 __version__ = "0.1.0"
