@@ -3,8 +3,9 @@
 A page whose URL fits a rule follows the longest such rule. Hosts without a rule are judged
 by the link graph between hosts: trust flows from vouched-for hosts along links, distrust
 flows from blocked hosts against links (who links to a bad host is suspect), both as
-personalised PageRank. A host is blocked when its distrust passes a threshold and outweighs
-its trust.
+personalised PageRank. Distrust is weighed by the share of a host's own links that leads to
+distrusted hosts, so it doesn't fade when many hosts link to the same bad one. A host is blocked
+when its distrust passes a threshold and outweighs its trust.
 """
 
 from __future__ import annotations
@@ -58,27 +59,23 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85,
-                 tolerance: float = 1e-4, most_rounds: int = 30) -> DataFrame:
+                 tolerance: float = 1e-4) -> DataFrame:
     """``(host, trust, distrust)`` from ``seeds`` (host, kind: 'trust' or 'distrust').
 
-    Both walks run in the same rounds: a trust edge follows a link, a distrust edge runs
-    against it. A seed restarts with weight ``1 - damping`` and passes on its score in
-    proportion to its link counts. Rounds end when the scores move by less than
-    ``tolerance`` in all; the error shrinks by ``damping`` each round.
+    Both walks run in the same rounds. A seed restarts with weight ``1 - damping``. A host hands
+    its trust on to the hosts it links to, by their share of its links, and takes on the distrust
+    of the same hosts by the same shares. Rounds end when no host's score moves by ``tolerance`` or
+    more; changes shrink by ``damping`` each round.
     """
-    along = links.select(F.lit("trust").alias("kind"), F.col("src").alias("host"),
-                         F.col("dst").alias("to"), "links")
-    against = links.select(F.lit("distrust").alias("kind"), F.col("dst").alias("host"),
-                           F.col("src").alias("to"), "links")
-    edges = along.unionByName(against)
-    totals = edges.groupBy("kind", "host").agg(F.sum("links").alias("total"))
-    edges = store(edges.join(totals, ["kind", "host"])
-                  .select("kind", "host", "to", (F.col("links") / F.col("total")).alias("share")),
-                  "host_edges")
+    totals = links.groupBy("src").agg(F.sum("links").alias("total"))
+    shares = links.join(totals, "src").select("src", "dst", (F.col("links") / F.col("total")).alias("share"))
+    along = shares.select(F.lit("trust").alias("kind"), F.col("src").alias("host"), F.col("dst").alias("to"), "share")
+    against = shares.select(F.lit("distrust").alias("kind"), F.col("dst").alias("host"), F.col("src").alias("to"), "share")
+    edges = store(along.unionByName(against), "host_edges")
     restart = store(seeds.select("kind", "host").distinct()
                     .withColumn("score", F.lit(1.0 - damping)), "host_seeds")
-    scores = restart
-    for _ in range(0 if edges.isEmpty() else most_rounds):
+    scores, moving = restart, not edges.isEmpty()
+    while moving:
         passed = (scores.join(edges, ["kind", "host"])
                   .select("kind", F.col("to").alias("host"),
                           (F.col("score") * F.col("share") * damping).alias("score"),
@@ -88,10 +85,8 @@ def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85,
             .unionByName(scores.select("kind", "host", F.lit(0.0).alias("score"), F.col("score").alias("old")))
             .groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("old").alias("old")),
             "host_scores")
-        moved = following.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0] or 0.0
-        scores = following.drop("old")
-        if moved < tolerance:
-            break
+        moved = following.agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0] or 0.0
+        scores, moving = following.drop("old"), moved >= tolerance
     score_of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0))
     return scores.groupBy("host").agg(score_of("trust").alias("trust"),
                                       score_of("distrust").alias("distrust"))
@@ -102,8 +97,8 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]],
     """Allow or block every row of ``pages`` (page_id, url, html).
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (null when none fits) and ``verdict``.
-    A host whose front page a rule blocks is a distrust seed; a host that a rule allows, in
-    whole or in part, is a trust seed unless it is blocked. Pages without a rule are blocked
+    A host whose front page a rule blocks is a distrust seed, also if it is only linked to; a host
+    that a rule allows, in whole or in part, is a trust seed unless it is blocked. Pages without a rule are blocked
     when their host's distrust is at least ``threshold`` and above its trust. A null URL or
     one without ``://`` has an empty host and path and is allowed; null html has no links.
     """
@@ -115,7 +110,10 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]],
              .groupBy("host").agg(F.max(F.col("found.verdict") == "allow").alias("vouched"))
              .withColumn("kind", F.when(front == "block", "distrust").when(F.col("vouched"), "trust"))
              .where("kind IS NOT NULL"))
-    hosts = spread_trust(store(host_links(pages), "host_links"), seeds)
+    links = store(host_links(pages), "host_links")
+    linked = links.select(F.col("dst").alias("host")).distinct().where(front == "block")
+    seeds = seeds.select("host", "kind").unionByName(linked.withColumn("kind", F.lit("distrust")))
+    hosts = spread_trust(links, seeds)
     blocked = hosts.where((F.col("distrust") >= threshold) & (F.col("distrust") > F.col("trust")))
     blocked = blocked.select("host", F.lit("block").alias("spread"))
     return judged.join(blocked, "host", "left").select(

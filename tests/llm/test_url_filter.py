@@ -42,13 +42,24 @@ def test_distrust_runs_against_links(spark):
     assert judge_pages(pages.where("false"), URL_RULES).count() == 0
 
 
+def test_many_hosts_link_to_a_host_that_was_never_crawled(spark):
+    bad, fine = '<a href="http://never-crawled.net/">', '<a href="http://fine.com/">'
+    pages = spark.createDataFrame([(i, f"http://site{i}.com/", bad * (i % 3)) for i in range(600)]
+                                  + [(600, "http://mostly-fine.com/", bad + fine * 50)], "page_id long, url string, html string")
+    blocked = {r.page_id for r in judge_pages(pages, URL_RULES).collect() if r.verdict == "block"}
+    assert blocked == {i for i in range(600) if i % 3}
+
+
 def test_scores_match_a_plain_random_walk(spark):
     links = [("a", "b", 2), ("a", "c", 1), ("b", "c", 3), ("c", "a", 1), ("d", "c", 5)]
-    score = {h: 0.0 for h in "abcd"}
+    score, doubt = {h: 0.0 for h in "abcd"}, {h: 0.0 for h in "abcd"}
     for _ in range(200):
+        doubt = {h: 0.15 * (h == "b") + 0.85 * sum(
+            doubt[t] * n / sum(m for x, _, m in links if x == h) for s, t, n in links if s == h) for h in doubt}
         score = {h: 0.15 * (h == "a") + 0.85 * sum(
             score[s] * n / sum(m for x, _, m in links if x == s) for s, t, n in links if t == h) for h in score}
     found = spread_trust(spark.createDataFrame(links, "src string, dst string, links long"),
-                         spark.createDataFrame([("a", "trust")], "host string, kind string"), tolerance=1e-3)
+                         spark.createDataFrame([("a", "trust"), ("b", "distrust")], "host string, kind string"), tolerance=1e-3)
     for row in found.collect():
-        assert row.trust == pytest.approx(score[row.host], abs=0.01) and row.distrust == 0
+        assert row.trust == pytest.approx(score[row.host], abs=0.01)
+        assert row.distrust == pytest.approx(doubt[row.host], abs=0.01)
