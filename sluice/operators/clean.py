@@ -156,7 +156,8 @@ def _recount(rows: DataFrame, keys) -> DataFrame:
 
 def cleaning_statistics(typed: DataFrame, columns=ORDER_NUMBERS, group_col: str = "category",
                         fence_cols=("quantity", "unit_price"), date_col: str | None = "order_date",
-                        k: float = 1.5, fill_cols=None, fallback: bool = True):
+                        k: float = 1.5, fill_cols=None, fallback: bool = True,
+                        weight_col: str | None = None):
     """All statistics of a cleaning recipe from one scan of the typed rows.
 
     The rows are reduced once to ``(column, group, value, count)``, NULL values included,
@@ -167,7 +168,8 @@ def cleaning_statistics(typed: DataFrame, columns=ORDER_NUMBERS, group_col: str
     just a median repeated ``count`` times), as is the median of ``date_col``. Returns
     ``(by_group, overall)``: one row per group with each filled column's group median, and
     a dict of the overall medians, fences and median date (a handful of scalars, fetched
-    by small jobs over the count table and applied as literals).
+    by small jobs over the count table and applied as literals). With ``weight_col``, each
+    row stands for that many equal rows.
     """
     from sluice.functions.quantiles import materialize, weighted_quantiles
     columns, fence_cols = list(columns), list(fence_cols)
@@ -178,10 +180,11 @@ def cleaning_statistics(typed: DataFrame, columns=ORDER_NUMBERS, group_col: str
         entries.append(F.struct(F.lit(date_col).alias("column_name"),
                                 F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, {date_col})")
                                 .cast("double").alias("value")))
-    long = typed.select(group_col, F.explode(F.array(*entries)).alias("e")).select(
-        group_col, "e.column_name", "e.value")
-    counts, n = materialize(long.groupBy("column_name", group_col, "value")
-                            .agg(F.count(F.lit(1)).alias("weight")))
+    weight = F.lit(1) if weight_col is None else F.col(weight_col)
+    long = typed.select(group_col, weight.cast("bigint").alias("weight"),
+                        F.explode(F.array(*entries)).alias("e")).select(
+        group_col, "weight", "e.column_name", "e.value")
+    counts, n = materialize(_recount(long, ["column_name", group_col]))
     bound = 2 * n + 1  # every derived table below has at most this many rows
     num = counts.where(F.col("column_name").isin(*columns))
     known = num.where(F.col("value").isNotNull())

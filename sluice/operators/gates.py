@@ -58,9 +58,13 @@ def quality_gate(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame([tuple(row)], sales_quality(df).schema)
 
 
-def no_nulls_gate(df: DataFrame, columns: Sequence[str], job: str) -> None:
-    """Raise when any of ``columns`` holds a NULL; one aggregate job."""
-    row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first()
+def no_nulls_gate(df: DataFrame, columns: Sequence[str], job: str, weight_col: str | None = None) -> None:
+    """Raise when any of ``columns`` holds a NULL; one aggregate job.
+
+    With ``weight_col``, each row stands for that many equal rows in the message's counts.
+    """
+    weight = F.lit(1) if weight_col is None else F.col(weight_col)
+    row = df.agg(*[F.sum(F.when(F.col(c).isNull(), weight)).alias(c) for c in columns]).first()
     bad = {c: row[c] for c in columns if row[c]}
     if bad:
         raise QualityGateError(f"{job}: NULLs left after preparation: {bad}")
