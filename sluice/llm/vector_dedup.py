@@ -25,6 +25,9 @@ from sluice.sources.stored import store
 # vectors, more directions and tables keep such meetings rare.
 TABLES, DIRECTIONS, CELL = 70, 18, 2.0
 BLOCK = 1024
+# Rows of small cells that one call compares, cell by cell.
+ROWS_PER_CALL = 5_000
+CELL_KEY = ["table", "cell", "label", "length"]
 
 
 def cells(vectors: np.ndarray, seed: int = 7) -> np.ndarray:
@@ -55,28 +58,30 @@ def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(names, pa.list_(pa.int64()))], ["rep", "copies", "label", "unit", "cells"])
 
 
-def link_blocks(least: float):
-    """Compare the rows of one cell's pair of blocks; emit links per vector and a forest."""
+def link_cells(least: float):
+    """Compare the rows of each cell's pair of blocks; emit links per vector and a forest."""
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        first, second = rows["low"].iloc[0], rows["high"].iloc[0]
-        a, b = rows[rows["block"] == first], rows[rows["block"] == second]
-        if not len(a) or not len(b):
-            return pd.DataFrame({"rep": [], "links": [], "to": []}).astype("int64")
-        table = int(rows["table"].iloc[0])
-        x, y = np.stack(a["unit"].to_numpy()), np.stack(b["unit"].to_numpy())
-        linked = x @ y.T >= least
-        p, q = np.stack(a["cells"].to_numpy()), np.stack(b["cells"].to_numpy())
-        for earlier in range(table):
-            linked &= p[:, earlier, None] != q[None, :, earlier]
-        same = first == second
-        if same:
-            np.fill_diagonal(linked, False)
-        ids_a, ids_b = a["rep"].to_numpy(), b["rep"].to_numpy()
-        low_a, low_b = lowest_linked(linked, ids_a, ids_b)
-        out = pd.DataFrame({"rep": ids_a, "links": linked @ b["copies"].to_numpy(), "to": low_a})
-        if not same:
-            out = pd.concat([out, pd.DataFrame(
-                {"rep": ids_b, "links": linked.T @ a["copies"].to_numpy(), "to": low_b})])
+        found = [np.empty((3, 0), np.int64)]
+        ids, copies, blocks, units, names = (
+            rows[c].to_numpy() for c in ("rep", "copies", "block", "unit", "cells"))
+        for (table, _, _, _, low, high), at in rows.groupby(CELL_KEY + ["low", "high"]).indices.items():
+            a = at[blocks[at] == low]
+            b = a if low == high else at[blocks[at] == high]
+            if not len(a) or not len(b):
+                continue
+            linked = np.stack(units[a]) @ np.stack(units[b]).T >= least
+            if low == high:
+                np.fill_diagonal(linked, False)
+            if not linked.any():
+                continue
+            p, q = np.stack(names[a]), np.stack(names[b])
+            for earlier in range(table):
+                linked &= p[:, earlier, None] != q[None, :, earlier]
+            low_a, low_b = lowest_linked(linked, ids[a], ids[b])
+            found.append(np.stack([ids[a], linked @ copies[b], low_a]))
+            if low != high:
+                found.append(np.stack([ids[b], linked.T @ copies[a], low_b]))
+        out = pd.DataFrame(np.concatenate(found, 1).T, columns=["rep", "links", "to"])
         return out[out["links"] > 0]
 
     return compare
@@ -109,18 +114,20 @@ def link_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
         hash_vectors, "rep long, copies long, label string, unit array<double>, cells array<long>"), "cells")
     met = hashed.select("rep", F.posexplode("cells").alias("table", "cell"), "label",
                         F.size("unit").alias("length"))
-    key = ["table", "cell", "label", "length"]
-    shared = met.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    # A cell of many vectors is cut into blocks, and each pair of blocks is a task of its own.
+    shared = met.groupBy(*CELL_KEY).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # A cell of many vectors is cut into blocks, and each pair of blocks is compared on its own.
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    placed = store(met.join(shared, key).withColumn("blocks", blocks)
+    placed = store(met.join(shared, CELL_KEY).withColumn("blocks", blocks)
                    .withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")), "shared_cells")
+    # Small cells share a call; its rows stay about as many however many cells there are.
+    calls = placed.agg(F.coalesce(F.sum("blocks"), F.lit(0))).first()[0] // ROWS_PER_CALL + 1
     pairs = (placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+             .withColumn("call", F.pmod(F.xxhash64(*CELL_KEY, "low", "high"), F.lit(calls)))
              .drop("label", "length").join(hashed.select("rep", "copies", "unit", "cells", "label",
                                                         F.size("unit").alias("length")), "rep"))
-    found = store(pairs.groupBy(*key, "low", "high")
-                  .applyInPandas(link_blocks(least), "rep long, links long, to long"), "links")
+    found = store(pairs.groupBy("call")
+                  .applyInPandas(link_cells(least), "rep long, links long, to long"), "links")
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("rep").alias("a"), F.col("to").alias("b")))
     classes = (classes.select("h1", "h2", "rep", "copies").join(links, "rep", "left")
