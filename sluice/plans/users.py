@@ -22,8 +22,8 @@ def pages(spark, tables_dir) -> DataFrame:
 
 def split_pages(spark, tables_dir) -> DataFrame:
     """Pages split once into records or rejection reasons, kept in shared storage."""
-    return store(envelope.split_pages(spread(pages(spark, tables_dir))).select(
-        "page_id", "split"), "pages")
+    payloads = pages(spark, tables_dir).select("page_id", "payload")
+    return store(envelope.split_pages(spread(payloads)).select("page_id", "split"), "pages")
 
 
 def checked_records(split: DataFrame) -> DataFrame:

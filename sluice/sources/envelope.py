@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _WS = re.compile(r"[ \t\n\r]*")
+PAGES_AT_ONCE = 100
 
 SPLIT_TYPE = T.StructType([T.StructField("reason", T.StringType()),
                            T.StructField("records", T.ArrayType(T.StringType()))])
@@ -78,19 +80,25 @@ def split_envelope(text: str | None) -> tuple[str | None, list[str] | None]:
     return None, [text[a:b] for a, b in _element_spans(text, begin, scan)]
 
 
-@F.pandas_udf(SPLIT_TYPE)
-def _split_udf(payload: pd.Series) -> pd.DataFrame:
-    reasons, records = [], []
-    for text in payload:
-        reason, elements = split_envelope(None if pd.isna(text) else text)
-        reasons.append(reason)
-        records.append(elements)
-    return pd.DataFrame({"reason": reasons, "records": records})
+def split_batches(batches: Iterable[pa.RecordBatch], place: int) -> Iterator[pa.RecordBatch]:
+    """Batches of pages with a column ``split`` made from column ``place``, a few pages at a time.
+
+    A task's memory so doesn't grow with its pages.
+    """
+    for batch in batches:
+        for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+            part = batch.slice(start, PAGES_AT_ONCE)
+            reasons, records = zip(*map(split_envelope, part.column(place).to_pylist()))
+            found = pa.StructArray.from_arrays(
+                [pa.array(reasons, pa.string()), pa.array(records, pa.list_(pa.string()))], ["reason", "records"])
+            yield pa.RecordBatch.from_arrays([*part.columns, found], [*part.schema.names, "split"])
 
 
 def split_pages(pages: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Pages with a ``split`` struct: the rejection reason, or the record texts."""
-    return pages.withColumn("split", _split_udf(F.col(payload_col)))
+    place = pages.columns.index(payload_col)
+    return pages.mapInArrow(lambda batches: split_batches(batches, place),
+                            T.StructType([*pages.schema.fields, T.StructField("split", SPLIT_TYPE)]))
 
 
 def envelope_records(split: DataFrame, id_col: str = "page_id") -> DataFrame:

@@ -2,10 +2,11 @@
 
 import json
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from sluice.operators import validate
-from sluice.sources.envelope import split_envelope
+from sluice.sources.envelope import split_batches, split_envelope
 
 
 def test_split_keeps_exact_element_text():
@@ -96,3 +97,10 @@ def test_a_schema_of_ones_own(spark):
     assert validate.value_names(schema) == ["plate", "name"]
     first = validate.check_records(spark.createDataFrame([(texts[0],)], "r string"), schema, "r").first()
     assert (first["v_plate"], first["v_name"]) == ("EL", "Bo")
+
+
+def test_pages_are_split_a_few_at_a_time():
+    pages = pa.RecordBatch.from_pydict({"payload": [f'{{"results": [{i}]}}' for i in range(250)]})
+    parts = list(split_batches([pages], 0))
+    assert max(part.num_rows for part in parts) <= 100
+    assert [page["split"]["records"] for part in parts for page in part.to_pylist()] == [[str(i)] for i in range(250)]
