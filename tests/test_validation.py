@@ -3,9 +3,11 @@
 import json
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators import validate
+from sluice.plans import users
 from sluice.sources.envelope import split_batches, split_envelope
 
 
@@ -104,3 +106,9 @@ def test_pages_are_split_a_few_at_a_time():
     parts = list(split_batches([pages], 0))
     assert max(part.num_rows for part in parts) <= 100
     assert [page["split"]["records"] for part in parts for page in part.to_pylist()] == [[str(i)] for i in range(250)]
+
+
+@pytest.mark.parametrize("job", [users.rejected_users])
+def test_records_are_parsed_once(spark, tables_dir, job):
+    plan = job(spark, tables_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson(") == 1
