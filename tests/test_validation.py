@@ -108,7 +108,7 @@ def test_pages_are_split_a_few_at_a_time():
     assert [page["split"]["records"] for part in parts for page in part.to_pylist()] == [[str(i)] for i in range(250)]
 
 
-@pytest.mark.parametrize("job", [users.rejected_users])
+@pytest.mark.parametrize("job", [users.rejected_users, users.validation_errors])
 def test_records_are_parsed_once(spark, tables_dir, job):
     plan = job(spark, tables_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson(") == 1
