@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators import validate
-from sluice.plans import customers, users
+from sluice.plans import customers, history, users
 from sluice.sources.envelope import split_batches, split_envelope
 
 
@@ -108,7 +108,7 @@ def test_pages_are_split_a_few_at_a_time():
     assert [page["split"]["records"] for part in parts for page in part.to_pylist()] == [[str(i)] for i in range(250)]
 
 
-@pytest.mark.parametrize("job", [users.rejected_users, users.validation_errors, customers.spend_by_profile])
+@pytest.mark.parametrize("job", [users.rejected_users, users.validation_errors, customers.spend_by_profile, history.user_history])
 def test_records_are_parsed_once(spark, tables_dir, job):
     plan = job(spark, tables_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson(") == 1
