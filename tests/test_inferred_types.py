@@ -3,6 +3,7 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from sluice.plans.schemas import infer_csv_types
 from sluice.sources.files import write_csv
@@ -54,6 +55,12 @@ def test_files_are_read_with_their_types(spark, scratch):
         (1, datetime.date(2026, 1, 2), 'a, "b"'), (None, datetime.date(2026, 1, 3), " x ")]
 
 
+def test_no_csv_file_holds_a_whole_large_table(spark, scratch):
+    write_csv(spark.range(10).coalesce(1), f"{scratch}/csv", rows_per_file=4)
+    rows = spark.read.option("header", True).csv(f"{scratch}/csv").groupBy(F.input_file_name()).count()
+    assert sorted(r["count"] for r in rows.collect()) == [2, 4, 4]
+
+
 @pytest.mark.parametrize("table", ["web_logs", "shop_orders", "app_events", "subscribers"])
 def test_delivered_tables(spark, tables_dir, table):
     found = {r.column_name: (r.column_type, r.missing) for r in infer_csv_types(spark, tables_dir, [table]).collect()}
