@@ -1,4 +1,4 @@
-"""Churn modelling on MLlib: exact stratified splits, leak-free preprocessing, a forest.
+"""Churn modelling: exact stratified splits, leak-free preprocessing, a forest.
 
 * Splits and folds rank rows inside each class by a seeded hash of the id. Ranking runs in
   hash-range buckets with per-bucket offsets, so a large class is spread over many tasks
@@ -17,7 +17,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -26,12 +25,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.quantiles import exact_quantiles, long_values
+from sluice.operators import forest
 from sluice.sources.stored import store
 
 NUMERIC_FEATURES = ["senior", "tenure_months", "monthly_charges", "total_charges",
                     "num_services"]
 CATEGORICAL_FEATURES = ["gender", "contract", "payment_method"]
-UNLIMITED_DEPTH = 30  # MLlib's deepest tree, standing in for "no depth limit"
+UNLIMITED_DEPTH = 30  # standing in for "no depth limit"
 
 
 # ---- exact stratified ranking ---------------------------------------------------------
@@ -256,19 +256,10 @@ class ChurnFeatures(Estimator, _FeatureParams, DefaultParamsReadable, DefaultPar
 
 # ---- forest, tuning, scoring ----------------------------------------------------------
 
-def forest(max_depth: int | None = None, min_leaf: int = 1, num_trees: int = 200,
-           seed: int = 42, label_col: str = "label") -> RandomForestClassifier:
-    """Gini forest on bootstrap samples, sqrt(features) tried per split."""
-    return RandomForestClassifier(
-        featuresCol="features", labelCol=label_col, numTrees=num_trees, seed=seed,
-        impurity="gini", bootstrap=True, subsamplingRate=1.0, featureSubsetStrategy="sqrt",
-        maxDepth=UNLIMITED_DEPTH if max_depth is None else max_depth,
-        minInstancesPerNode=min_leaf, maxBins=32, cacheNodeIds=True)
-
-
 def churn_pipeline(max_depth: int | None = None, min_leaf: int = 1, num_trees: int = 200,
                    seed: int = 42) -> Pipeline:
-    return Pipeline(stages=[ChurnFeatures(), forest(max_depth, min_leaf, num_trees, seed)])
+    return Pipeline(stages=[ChurnFeatures(), forest.Forest(
+        UNLIMITED_DEPTH if max_depth is None else max_depth, min_leaf, num_trees, seed)])
 
 
 def with_label(df: DataFrame, label_col: str = "churn") -> DataFrame:
@@ -285,35 +276,39 @@ GRID_LEAVES = (2, 5, 10)
 
 
 def grid_search(train: DataFrame, folds_col: str = "fold", depths=GRID_DEPTHS,
-                leaves=GRID_LEAVES, num_trees: int = 200, seed: int = 42,
-                parallelism: int = 3):
+                leaves=GRID_LEAVES, num_trees: int = 200, seed: int = 42):
     """Cross-validated ROC AUC per (depth, leaf) setting; refits the best on all rows.
 
     Returns ``(rows, best_model)`` where rows are ``(max_depth, min_leaf, mean_cv_auc,
-    best)`` in listed order; ties go to the first setting listed.
+    best)`` in listed order; ties go to the first setting listed. Per fold and leaf size the
+    deepest forest is grown once; cut at a smaller depth, it is the forest of that setting.
     """
-    prepare, rf = churn_pipeline(None, 1, num_trees, seed).getStages()
     settings = [(d, leaf) for d in depths for leaf in leaves]
-    maps = [{rf.maxDepth: UNLIMITED_DEPTH if d is None else d, rf.minInstancesPerNode: leaf}
-            for d, leaf in settings]
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability",
-                                              labelCol="label", metricName="areaUnderROC",
-                                              numBins=0)
+    limits = [(UNLIMITED_DEPTH if d is None else d, leaf) for d, leaf in settings]
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", weightCol="weight",
+                                              metricName="areaUnderROC", numBins=0)
     folds = sorted(r[0] for r in train.select(folds_col).distinct().collect())
-    metrics = [0.0] * len(maps)
+    metrics = [0.0] * len(settings)
     for fold in folds:
-        # Preprocessing doesn't depend on the forest's settings: fit it once and keep the vectors.
-        vectors = store(prepare.fit(train.where(F.col(folds_col) != fold)).transform(train)
-                        .select(folds_col, "features", "label"), "fold_vectors")
-        fitting, held_out = vectors.where(F.col(folds_col) != fold), vectors.where(F.col(folds_col) == fold)
-        with ThreadPoolExecutor(parallelism) as pool:
-            scores = pool.map(lambda setting: evaluator.evaluate(
-                rf.copy(setting).fit(fitting).transform(held_out)), maps)
+        prepared = ChurnFeatures().fit(train.where(F.col(folds_col) != fold)).transform(train)
+        vectors = store(prepared.select(folds_col, "features", "label"), "fold_vectors")
+        fitting = vectors.where(F.col(folds_col) != fold)
+        bins = forest.fit_bins(fitting)
+        trees = forest.grow_forest(forest.counted(forest.binned(fitting, bins)), len(bins), leaves,
+                                   max(d for d, _ in limits), num_trees, seed)
+        held_out = store(forest.counted(forest.binned(vectors.where(F.col(folds_col) == fold), bins)), "held_out")
+        scored = store(held_out.join(forest.votes(held_out, trees, limits, num_trees), "code").withColumn(
+            "side", F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("ones").cast("double").alias("weight")),
+                                      F.struct(F.lit(0.0).alias("label"), (F.col("copies") - F.col("ones")).cast("double").alias("weight")))))
+            .select("*", "side.*").where("weight > 0"), "fold_scores")
+        with ThreadPoolExecutor(3) as pool:
+            scores = pool.map(lambda i: evaluator.evaluate(scored.select("label", "weight", F.col(f"p{i}").alias("score"))),
+                              range(len(settings)))
             metrics = [total + score / len(folds) for total, score in zip(metrics, scores)]
     best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
     rows = [(d, leaf, float(m), i == best) for i, ((d, leaf), m) in
             enumerate(zip(settings, metrics))]
-    return rows, Pipeline(stages=[prepare, rf.copy(maps[best])]).fit(train)
+    return rows, churn_pipeline(*settings[best], num_trees, seed).fit(train)
 
 
 def confusion_report(scored: DataFrame, label_col: str = "churn",
