@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from sluice.operators import forest
+from sluice.operators import forest, ml
 
 
 @pytest.fixture(scope="module")
@@ -47,3 +47,17 @@ def test_leaves_keep_their_least_size_and_samples_their_mean():
     at, = forest.walk(nodes, codes, [30])
     held = np.bincount(at, count, len(nodes))
     assert (held[nodes["left"] < 0] >= 10).all() and (nodes["left"] < 0).sum() > 100
+
+
+def test_tuning_grows_one_forest_per_fold_for_all_depths(spark, monkeypatch):
+    grown, grow = [], forest.grow_forest
+    monkeypatch.setattr(forest, "grow_forest", lambda *args: grown.append(args[2:4]) or grow(*args))
+    # Made-up subscribers, whose label follows their months.
+    train = spark.range(300).selectExpr(
+        "CAST(id % 3 AS INT) AS fold", "CAST(id % 7 < 3 AS DOUBLE) AS label", "id % 7 AS tenure_months", "id % 2 AS senior",
+        "CAST(id % 11 AS DOUBLE) AS monthly_charges", "CAST(id % 13 AS DOUBLE) AS total_charges", "id % 5 AS num_services",
+        "'a' AS gender", "'b' AS contract", "'c' AS payment_method")
+    rows, _ = ml.grid_search(train, depths=(2, None), leaves=(2, 5), num_trees=5)
+    assert grown[:3] == [((2, 5), 30)] * 3 and len(grown) == 4
+    assert [r[:2] for r in rows] == [(2, 2), (2, 5), (None, 2), (None, 5)] and max(r[2] for r in rows) > 0.9
+    assert [r[3] for r in rows].count(True) == 1
