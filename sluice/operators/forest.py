@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 from sluice.sources.stored import store, store_counted
 
 BINS = 32
-NODE_ROWS = 200_000  # a node with more distinct rows is split by sums over all tasks
+NODE_ROWS = 500_000  # a node with more distinct rows is split by sums over all tasks
+PIECE_ROWS = 20_000  # rows whose votes are summed together
 BLOCKS = 40          # parts into which the trees of a forest are dealt
 VOTE = 1_000_000_000  # votes are whole billionths, so their sum doesn't depend on its order
 NODE = np.dtype([("feature", "<i2"), ("bin", "u1"), ("left", "<i4"), ("vote", "<i4")])
@@ -72,16 +73,23 @@ def drawn(draw: np.ndarray, copies: np.ndarray) -> np.ndarray:
     return out
 
 
-def sample(rows: pd.DataFrame, seed: int, tree: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and rows of label 1 that the tree's bootstrap sample holds, per distinct row."""
-    ones = rows["ones"].to_numpy()
-    key = rows["key"].to_numpy()
-    drawn_ones = drawn(hashed(seed, tree, key, 1), ones)
-    return drawn(hashed(seed, tree, key, 0), rows["copies"].to_numpy() - ones) + drawn_ones, drawn_ones
+def row_type(features: int) -> np.dtype:
+    return np.dtype([("code", "u1", (features,)), ("key", "<i8"), ("copies", "<i8"), ("ones", "<i8")])
+
 
+def packed(rows: pd.DataFrame, features: int) -> np.ndarray:
+    """Distinct rows as one array, which is sent to a task as a single value."""
+    out = np.empty(len(rows), row_type(features))
+    out["code"] = np.frombuffer(b"".join(rows["code"]), np.uint8).reshape(len(rows), features)
+    for name in ("key", "copies", "ones"):
+        out[name] = rows[name]
+    return out
 
-def codes_of(rows: pd.DataFrame) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["code"]), np.uint8).reshape(len(rows), -1)
+
+def sample(rows: np.ndarray, seed: int, tree: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and rows of label 1 that the tree's bootstrap sample holds, per distinct row."""
+    drawn_ones = drawn(hashed(seed, tree, rows["key"], 1), rows["ones"])
+    return drawn(hashed(seed, tree, rows["key"], 0), rows["copies"] - rows["ones"]) + drawn_ones, drawn_ones
 
 
 def tried_features(keys: np.ndarray, features: int) -> np.ndarray:
@@ -89,16 +97,18 @@ def tried_features(keys: np.ndarray, features: int) -> np.ndarray:
     return np.argsort(hashed(keys[:, None], np.arange(features)), axis=1)[:, :math.ceil(math.sqrt(features))]
 
 
-def best_bins(count: np.ndarray, ones: np.ndarray, min_leaf: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per node the last bin that goes left and the fall in Gini impurity, from its counts by bin."""
+def best_bins(count: np.ndarray, ones: np.ndarray, leaves: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each least leaf size the last bin that goes left and the fall in Gini impurity, per node of counts by bin."""
     def impurity(n, k):
         return k * (n - k) / np.maximum(n, 1)
     left_n, left_k = count.cumsum(axis=1), ones.cumsum(axis=1)
     n, k = left_n[:, -1:], left_k[:, -1:]
     gain = impurity(n, k) - impurity(left_n, left_k) - impurity(n - left_n, k - left_k)
-    gain[(left_n < min_leaf) | (n - left_n < min_leaf)] = 0
-    at = gain.argmax(axis=1)
-    return at, gain[np.arange(len(at)), at]
+    smaller, node = np.minimum(left_n, n - left_n), np.arange(len(n))
+    for leaf in leaves:
+        allowed = np.where(smaller >= leaf, gain, 0)
+        at = allowed.argmax(axis=1)
+        yield at, allowed[node, at]
 
 
 def child_keys(keys: np.ndarray) -> np.ndarray:
@@ -106,37 +116,57 @@ def child_keys(keys: np.ndarray) -> np.ndarray:
 
 
 def grow(codes: np.ndarray, count: np.ndarray, ones: np.ndarray, key: np.ndarray, depth: int,
-         min_leaf: int, max_depth: int) -> np.ndarray:
-    """The nodes below and with one node, level by level; children lie side by side."""
-    held = count > 0
-    codes, count, ones = codes[held], count[held], ones[held]
-    node, keys, levels, end = np.zeros(len(codes), np.int64), key, [], 1
+         leaves: Sequence[int], max_depth: int) -> list[np.ndarray]:
+    """For each least leaf size the nodes below and with one node, level by level; children lie side by side.
+
+    Leaf sizes that split a node alike share its children, so that most nodes are searched once for all.
+    """
+    features, codes, row = codes.shape[1], codes.reshape(-1), np.flatnonzero(count)
+    count, ones, row = count[row], ones[row], row * features
+    node, keys, used = np.zeros(len(row), np.int64), key, np.ones((len(leaves), 1), bool)
+    levels, uses, end = [], [], 1
     while True:
         n, k = (np.bincount(node, w, len(keys)) for w in (count, ones))
-        level = np.zeros(len(keys), NODE)
+        level = np.zeros(used.shape, NODE)
         level["left"], level["vote"] = -1, np.rint(VOTE * k / np.maximum(n, 1))
         levels.append(level)
-        mixed = (n >= 2 * min_leaf) & (k > 0) & (k < n) & (depth < max_depth)
+        uses.append(used)
+        mixed = (used & (n >= 2 * np.array(leaves)[:, None])).any(axis=0) & (k > 0) & (k < n) & (depth < max_depth)
         if not mixed.any():
-            return np.concatenate(levels)
-        rows = mixed[node]
-        codes, count, ones, node = codes[rows], count[rows], ones[rows], (np.cumsum(mixed) - 1)[node[rows]]
-        keys, row = keys[mixed], np.arange(len(codes))
-        feature, last, gain = (np.zeros(len(keys), kind) for kind in (np.int64, np.int64, float))
-        for tried in tried_features(keys, codes.shape[1]).T:
-            cell = node * BINS + codes[row, tried[node]]
-            at, fall = best_bins(*(np.bincount(cell, w, len(keys) * BINS).reshape(-1, BINS) for w in (count, ones)), min_leaf)
-            better = fall > gain
-            feature[better], last[better], gain[better] = tried[better], at[better], fall[better]
-        split = gain > 1e-9
-        if not split.any():
-            return np.concatenate(levels)
-        parents, first = np.flatnonzero(mixed)[split], 2 * np.cumsum(split) - 2
-        level["feature"][parents], level["bin"][parents], level["left"][parents] = feature[split], last[split], end + first[split]
-        rows = split[node]
-        codes, count, ones, node = codes[rows], count[rows], ones[rows], node[rows]
-        node = first[node] + (codes[np.arange(len(codes)), feature[node]] > last[node])
-        keys, end, depth = child_keys(keys[split]), end + 2 * int(split.sum()), depth + 1
+            break
+        held = mixed[node]
+        row, count, ones, node = row[held], count[held], ones[held], (np.cumsum(mixed) - 1)[node[held]]
+        keys, used, places = keys[mixed], used[:, mixed], np.flatnonzero(mixed)
+        feature, last, gain = (np.zeros(used.shape, kind) for kind in (np.int64, np.int64, float))
+        for tried in tried_features(keys, features).T:
+            cell = node * BINS + codes[row + tried[node]]
+            counts = (np.bincount(cell, w, len(keys) * BINS).reshape(-1, BINS) for w in (count, ones))
+            for i, (at, fall) in enumerate(best_bins(*counts, leaves)):
+                better = fall > gain[i]
+                feature[i, better], last[i, better], gain[i, better] = tried[better], at[better], fall[better]
+        split = np.where(used & (gain > 1e-9), feature * BINS + last, -1)
+        below, width = [], 0
+        for i in range(len(leaves)):
+            new = (split[i] >= 0) & (split[:i] != split[i]).all(axis=0)
+            alike, left = new & (split == split[i]), width + 2 * np.cumsum(new) - 2
+            for own, same in zip(level, alike):
+                at = places[same]
+                own["feature"][at], own["bin"][at], own["left"][at] = feature[i, same], last[i, same], end + left[same]
+            held = new[node]
+            above = node[held]
+            child = left[above] + (codes[row[held] + feature[i, above]] > last[i, above])
+            below.append((row[held], count[held], ones[held], child, child_keys(keys[new]), alike[:, new].repeat(2, axis=1)))
+            width += 2 * int(new.sum())
+        if not width:
+            break
+        row, count, ones, node, keys, used = (np.concatenate(parts, axis=-1) for parts in zip(*below))
+        end, depth = end + width, depth + 1
+    trees = []
+    for nodes, used in zip(np.concatenate(levels, axis=1), np.concatenate(uses, axis=1)):
+        place, nodes = np.cumsum(used) - 1, nodes[used]
+        nodes["left"] = np.where(nodes["left"] < 0, -1, place[nodes["left"]])
+        trees.append(nodes)
+    return trees
 
 
 def walk(nodes: np.ndarray, codes: np.ndarray, depths: Sequence[int]) -> list[np.ndarray]:
@@ -169,9 +199,10 @@ def split_large_nodes(rows: DataFrame, size: int, members: list[tuple[int, int]]
         def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             sums = {}
             for batch in batches:
-                codes = codes_of(batch)
+                part = packed(batch, features)
+                codes = part["code"]
                 for (leaf, tree), nodes in uppers.items():
-                    weights = (*sample(batch, seed, tree), np.ones(len(batch)))
+                    weights = (*sample(part, seed, tree), np.ones(len(part)))
                     at, = walk(nodes, codes, [max_depth])
                     for node, key in large[leaf, tree].items():
                         here = at == node
@@ -190,7 +221,7 @@ def split_large_nodes(rows: DataFrame, size: int, members: list[tuple[int, int]]
             order = {f: i for i, f in enumerate(found["feature"].to_numpy()[::BINS])}
             top = tops[leaf, tree]
             key, depth, _ = top["leaves"].pop(node)
-            last, gain = best_bins(n, k, leaf)
+            (last, gain), = best_bins(n, k, [leaf])
             best = max((order[f] for f in tried_features(key, features)[0]), key=lambda i: gain[i])
             top["nodes"]["vote"][node] = round(VOTE * k[0].sum() / max(n[0].sum(), 1))
             if gain[best] <= 1e-9:
@@ -209,31 +240,33 @@ def grow_forest(rows: DataFrame, features: int, leaves: Sequence[int], max_depth
     """
     rows, size = store_counted(rows, "binned_rows")
     members = [(leaf, tree) for tree in range(num_trees) for leaf in leaves]
-    if size <= NODE_ROWS:
-        tops, places = {}, F.explode(F.sequence(F.lit(0), F.lit(min(BLOCKS, num_trees) - 1)))
-        dealt = rows.select("*", places.alias("block"), F.lit(0).alias("root"))
-    else:
-        tops = split_large_nodes(rows, size, members, features, max_depth, seed)
-
-        @F.pandas_udf("array<int>")
-        def roots(code: pd.Series) -> pd.Series:
-            codes = codes_of(pd.DataFrame({"code": code}))
-            return pd.Series(list(np.stack([walk(tops[m]["nodes"], codes, [max_depth])[0] for m in members], axis=1)))
-
-        dealt = rows.select("*", F.posexplode(roots("code")).alias("block", "root"))
-
-    def finish(group: tuple, part: pd.DataFrame) -> pd.DataFrame:
+    tops = split_large_nodes(rows, size, members, features, max_depth, seed) if size > NODE_ROWS else {}
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            part = packed(batch, features)
+            for block in range(len(members) if tops else min(BLOCKS, num_trees)):
+                at = walk(tops[members[block]]["nodes"], part["code"], [max_depth])[0] if tops else np.zeros(len(part), int)
+                order = np.argsort(at, kind="stable")
+                found, first = np.unique(at[order], return_index=True)
+                yield pd.DataFrame({"block": block, "root": found,
+                                    "rows": [own.tobytes() for own in np.split(part[order], first[1:])][:len(found)]})
+
+    def finish(group: tuple, parts: pd.DataFrame) -> pd.DataFrame:
         block, root = group
-        own = [members[block]] if tops else [m for m in members if m[1] % BLOCKS == block]
-        codes, out = codes_of(part), []
-        for leaf, tree in own:
-            top = tops.get((leaf, tree))
-            if top and root not in top["leaves"]:
-                continue  # an upper node that no feature could split
-            key, depth, _ = top["leaves"][root] if top else (hashed(seed, tree), 0, size)
-            out.append((leaf, tree, root, grow(codes, *sample(part, seed, tree), key, depth, leaf, max_depth).tobytes()))
+        part, out = np.frombuffer(b"".join(parts["rows"]), row_type(features)), []
+        for tree in [members[block][1]] if tops else range(block, num_trees, BLOCKS):
+            own, (key, depth, _) = leaves, (hashed(seed, tree), 0, size)
+            if tops:
+                top = tops[members[block]]
+                if root not in top["leaves"]:
+                    continue  # an upper node that no feature could split
+                own, (key, depth, _) = members[block][:1], top["leaves"][root]
+            grown = grow(part["code"], *sample(part, seed, tree), key, depth, own, max_depth)
+            out += [(leaf, tree, root, nodes.tobytes()) for leaf, nodes in zip(own, grown)]
         return pd.DataFrame(out, columns=["min_leaf", "tree", "root", "nodes"])
 
+    dealt = rows.mapInPandas(deal, "block int, root int, rows binary")
     trees = dealt.repartition(2 * BLOCKS, "block", "root").groupBy("block", "root").applyInPandas(finish, TREES)
     if tops:
         upper = [(leaf, tree, -1, top["nodes"].tobytes()) for (leaf, tree), top in tops.items()]
@@ -262,24 +295,40 @@ def votes(codes: DataFrame, trees: DataFrame, settings: Sequence[tuple[int, int]
     codes, size = store_counted(codes.select("code").distinct(), "codes")
     row_blocks = max(1, math.ceil(size / NODE_ROWS))
     names = [f"p{i}" for i in range(len(settings))]
+    piece = ["row_block", "start", "size", "codes", "sums"]
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"row_block": rows["row_block"][:1], "size": len(rows), "codes": b"".join(rows["code"])})
 
     def vote(rows: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        binned, sums = codes_of(rows) if len(rows) else None, np.zeros((len(settings), len(rows)), np.int64)
-        for (leaf, _), pieces in block.groupby(["min_leaf", "tree"]) if len(rows) else ():
-            nodes, own = whole_tree(pieces), [i for i, setting in enumerate(settings) if setting[1] == leaf]
-            for i, at in zip(own, walk(nodes, binned, [settings[i][0] for i in own])):
-                sums[i] += nodes["vote"][at]
-        return pd.DataFrame({"code": rows["code"]} | dict(zip(names, sums)))
+        out = []
+        for row_block, tree_block, size, codes in rows[["row_block", "tree_block", "size", "codes"]].itertuples(index=False):
+            codes, sums = np.frombuffer(codes, np.uint8).reshape(size, -1), np.zeros((len(settings), size), np.int64)
+            for (leaf, _), pieces in block.groupby(["min_leaf", "tree"]):
+                nodes, own = whole_tree(pieces), [i for i, setting in enumerate(settings) if setting[1] == leaf]
+                for i, at in zip(own, walk(nodes, codes, [settings[i][0] for i in own])):
+                    sums[i] += nodes["vote"][at]
+            for start in range(0, size, PIECE_ROWS):
+                part = slice(start, start + PIECE_ROWS)
+                out.append((row_block, start, len(codes[part]), b"" if tree_block else codes[part].tobytes(), sums[:, part].tobytes()))
+        return pd.DataFrame(out, columns=piece)
+
+    def mean(pieces: pd.DataFrame) -> pd.DataFrame:
+        size = pieces["size"].iloc[0]
+        codes = np.frombuffer(b"".join(pieces["codes"]), np.uint8).reshape(size, -1)
+        sums = sum(np.frombuffer(part, np.int64) for part in pieces["sums"]).reshape(-1, size) / (float(VOTE) * num_trees)
+        return pd.DataFrame({"code": [code.tobytes() for code in codes]} | dict(zip(names, sums)))
 
     trees = trees.where(F.col("min_leaf").isin(sorted({leaf for _, leaf in settings})))
     keys, parts = ["row_block", "tree_block"], 2 * BLOCKS * row_blocks
-    rows = codes.select("code", F.pmod(F.xxhash64("code"), F.lit(row_blocks)).cast("int").alias("row_block"),
-                        F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("tree_block"))
+    rows = (codes.select("code", F.pmod(F.xxhash64("code"), F.lit(row_blocks)).cast("int").alias("row_block"))
+            .groupBy("row_block").applyInPandas(pack, "row_block int, size int, codes binary")
+            .select("*", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("tree_block")))
     dealt = trees.select("*", F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1))).alias("row_block"),
                          (F.col("tree") % BLOCKS).alias("tree_block"))
     found = (rows.repartition(parts, *keys).groupBy(*keys).cogroup(dealt.repartition(parts, *keys).groupBy(*keys))
-             .applyInPandas(vote, ", ".join(["code binary", *[f"{name} bigint" for name in names]])))
-    return found.groupBy("code").agg(*[(F.sum(name) / F.lit(float(VOTE) * num_trees)).alias(name) for name in names])
+             .applyInPandas(vote, "row_block int, start int, size int, codes binary, sums binary"))
+    return found.groupBy("row_block", "start").applyInPandas(mean, ", ".join(["code binary", *[f"{name} double" for name in names]]))
 
 
 # ---- bins, estimator and model ----------------------------------------------------------

@@ -17,7 +17,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.quantiles import exact_quantiles, long_values
-from sluice.operators import forest
+from sluice.operators import forest, stats
 from sluice.sources.stored import store
 
 NUMERIC_FEATURES = ["senior", "tenure_months", "monthly_charges", "total_charges",
@@ -285,11 +284,9 @@ def grid_search(train: DataFrame, folds_col: str = "fold", depths=GRID_DEPTHS,
     """
     settings = [(d, leaf) for d in depths for leaf in leaves]
     limits = [(UNLIMITED_DEPTH if d is None else d, leaf) for d, leaf in settings]
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", weightCol="weight",
-                                              metricName="areaUnderROC", numBins=0)
-    folds = sorted(r[0] for r in train.select(folds_col).distinct().collect())
-    metrics = [0.0] * len(settings)
-    for fold in folds:
+    names = [f"p{i}" for i in range(len(settings))]
+
+    def fold_metrics(fold: int) -> list[float]:
         prepared = ChurnFeatures().fit(train.where(F.col(folds_col) != fold)).transform(train)
         vectors = store(prepared.select(folds_col, "features", "label"), "fold_vectors")
         fitting = vectors.where(F.col(folds_col) != fold)
@@ -297,14 +294,17 @@ def grid_search(train: DataFrame, folds_col: str = "fold", depths=GRID_DEPTHS,
         trees = forest.grow_forest(forest.counted(forest.binned(fitting, bins)), len(bins), leaves,
                                    max(d for d, _ in limits), num_trees, seed)
         held_out = store(forest.counted(forest.binned(vectors.where(F.col(folds_col) == fold), bins)), "held_out")
-        scored = store(held_out.join(forest.votes(held_out, trees, limits, num_trees), "code").withColumn(
-            "side", F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("ones").cast("double").alias("weight")),
-                                      F.struct(F.lit(0.0).alias("label"), (F.col("copies") - F.col("ones")).cast("double").alias("weight")))))
-            .select("*", "side.*").where("weight > 0"), "fold_scores")
-        with ThreadPoolExecutor(3) as pool:
-            scores = pool.map(lambda i: evaluator.evaluate(scored.select("label", "weight", F.col(f"p{i}").alias("score"))),
-                              range(len(settings)))
-            metrics = [total + score / len(folds) for total, score in zip(metrics, scores)]
+        scores = held_out.join(forest.votes(held_out, trees, limits, num_trees), "code").select(
+            "copies", "ones", F.posexplode(F.array(*names)).alias("setting", "score"))
+        counts = scores.groupBy("setting", "score").agg(F.sum("ones").alias("pos"), F.sum(F.col("copies") - F.col("ones")).alias("neg"))
+        found = {r["setting"]: float(r["n_pos"] > 0) if r["auc"] is None else r["auc"]
+                 for r in stats.auc_of_counts(counts, ["setting"]).collect()}
+        return [found[i] for i in range(len(settings))]
+
+    folds = sorted(r[0] for r in train.select(folds_col).distinct().collect())
+    with ThreadPoolExecutor(3) as pool:
+        by_fold = list(pool.map(fold_metrics, folds))
+    metrics = [sum(scores[i] / len(folds) for scores in by_fold) for i in range(len(settings))]
     best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
     rows = [(d, leaf, float(m), i == best) for i, ((d, leaf), m) in
             enumerate(zip(settings, metrics))]

@@ -92,30 +92,35 @@ def chi_square_test(cells: DataFrame, row_col: str, col_col: str) -> DataFrame:
     return stat.select("chi2", "dof", p.alias("p_value"))
 
 
-def roc_auc(df: DataFrame, score_col: str, label_col: str) -> DataFrame:
-    """Exact area under the ROC curve; ties count one half; NULL when a class is empty.
+def auc_of_counts(per_score: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Exact area under the ROC curve per group, from the positives (pos) and negatives (neg) of each score.
 
-    Rows are reduced to per-score positive and negative counts, and a distributed running
-    sum of negatives gives, for each score, how many negatives rank below it.
+    Ties count one half; NULL when a class is empty. A distributed running sum of negatives
+    gives, for each score, how many negatives rank below it.
     """
-    rows = df.where(F.col(score_col).isNotNull() & F.col(label_col).isNotNull())
-    per_score = rows.groupBy(F.col(score_col).cast("double").alias("score")).agg(
-        F.count_if(F.col(label_col) == 1).alias("pos"),
-        F.count_if(F.col(label_col) == 0).alias("neg"))
-    ranked = running_total(per_score, "score", "neg")
+    ranked = running_total(per_score, "score", "neg", group_cols)
     dec = "decimal(38,0)"
     pairs = (F.col("pos").cast(dec) * (F.lit(2) * (F.col("cum_after") - F.col("neg"))
                                        + F.col("neg")).cast(dec))
-    agg = ranked.agg(F.sum(pairs).alias("twice_wins"), F.sum("pos").alias("n_pos"),
-                     F.sum("neg").alias("n_neg"))
+    agg = ranked.groupBy(*group_cols).agg(F.sum(pairs).alias("twice_wins"), F.sum("pos").alias("n_pos"),
+                                          F.sum("neg").alias("n_neg"))
     denom = F.lit(2).cast(dec) * F.col("n_pos").cast(dec) * F.col("n_neg").cast(dec)
     auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
                  F.col("twice_wins").cast("double") / denom.cast("double"))
-    return agg.select(auc.alias("auc"), F.coalesce(F.col("n_pos"), F.lit(0)).cast("bigint")
+    return agg.select(*group_cols, auc.alias("auc"), F.coalesce(F.col("n_pos"), F.lit(0)).cast("bigint")
                       .alias("n_pos"),
                       F.coalesce(F.col("n_neg"), F.lit(0)).cast("bigint").alias("n_neg"))
 
 
+def roc_auc(df: DataFrame, score_col: str, label_col: str, group_cols: Sequence[str] = ()) -> DataFrame:
+    """:func:`auc_of_counts` of rows with a score and a label."""
+    rows = df.where(F.col(score_col).isNotNull() & F.col(label_col).isNotNull())
+    per_score = rows.groupBy(*group_cols, F.col(score_col).cast("double").alias("score")).agg(
+        F.count_if(F.col(label_col) == 1).alias("pos"),
+        F.count_if(F.col(label_col) == 0).alias("neg"))
+    return auc_of_counts(per_score, group_cols)
+
+
 def five_numbers(df: DataFrame, value_col: str, group_cols: Sequence[str]) -> DataFrame:
     """min, q1, median, q3, max per group; exact, interpolated quartiles."""
     rows = df.where(F.col(value_col).isNotNull())

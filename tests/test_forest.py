@@ -43,7 +43,7 @@ def test_leaves_keep_their_least_size_and_samples_their_mean():
     count = forest.drawn(draw, np.full(len(draw), 3))
     assert abs(count.mean() - 3) < 0.05 and abs(count.var() - 3) < 0.15
     assert abs(forest.drawn(draw, np.full(len(draw), 1000)).mean() - 1000) < 1
-    nodes = forest.grow(codes, count, count * (draw % np.uint64(3) == 0), forest.hashed(1), 0, 10, 30)
+    nodes, = forest.grow(codes, count, count * (draw % np.uint64(3) == 0), forest.hashed(1), 0, [10], 30)
     at, = forest.walk(nodes, codes, [30])
     held = np.bincount(at, count, len(nodes))
     assert (held[nodes["left"] < 0] >= 10).all() and (nodes["left"] < 0).sum() > 100
@@ -61,3 +61,16 @@ def test_tuning_grows_one_forest_per_fold_for_all_depths(spark, monkeypatch):
     assert grown[:3] == [((2, 5), 30)] * 3 and len(grown) == 4
     assert [r[:2] for r in rows] == [(2, 2), (2, 5), (None, 2), (None, 5)] and max(r[2] for r in rows) > 0.9
     assert [r[3] for r in rows].count(True) == 1
+
+
+def test_leaf_sizes_grown_together_give_the_trees_of_each():
+    draw = forest.hashed(11, np.arange(5_000))
+    codes = (forest.hashed(draw[:, None], np.arange(6)) % np.uint64(32)).astype(np.uint8)
+    count = forest.drawn(draw, np.ones(len(draw)))
+    given = codes, count, count * (codes[:, 0] + codes[:, 1] + draw % np.uint64(16) > 40), forest.hashed(3), 0
+    together = forest.grow(*given, [1, 5, 20], 30)
+    for leaf, nodes in zip([1, 5, 20], together):
+        alone, = forest.grow(*given, [leaf], 30)
+        assert len(nodes) == len(alone) > 50
+        for at, same in zip(forest.walk(nodes, codes, [2, 7, 30]), forest.walk(alone, codes, [2, 7, 30])):
+            assert (nodes["vote"][at] == alone["vote"][same]).all()
