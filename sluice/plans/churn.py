@@ -6,8 +6,6 @@ blank and placeholder text into NULL and types the total charge.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -209,13 +207,18 @@ def classification_report(spark, tables_dir):
     return report_table(score_rows(spark, tables_dir))
 
 
-def saved_model(spark, tables_dir) -> str:
-    """Tune a model on the labelled subscribers and save it; returns its folder."""
+def saved(spark, model) -> str:
+    """Save a model with its preprocessing; returns its folder."""
     path = f"{new_run_dir(spark, 'churn_model')}/model"
-    tuned(spark, tables_dir)["model"].write().save(path)
+    model.write().save(path)
     return path
 
 
+def saved_model(spark, tables_dir) -> str:
+    """Tune a model on the labelled subscribers and save it; returns its folder."""
+    return saved(spark, tuned(spark, tables_dir)["model"])
+
+
 def score_unknown(rows: DataFrame, model_dir: str) -> DataFrame:
     """Churn probability and prediction of each subscriber without a label, by a saved model.
 
@@ -238,34 +241,33 @@ def feature_reliance(test: DataFrame, model_dir: str, features=ml.NUMERIC_FEATUR
     """How much a saved model's ROC AUC over ``test`` falls when one feature's values are exchanged.
 
     Rows are dealt at random into groups of about ``rows_per_group`` and each takes the value of the
-    next one in a random order, so no task orders all rows. Returns ``feature``, ``auc`` and
-    ``auc_drop``, the mean over ``repeats``.
+    next one in a random order, so no task orders all rows. All repeats of all features are scored
+    together. Returns ``feature``, ``auc`` and ``auc_drop``, the mean over ``repeats``.
     """
     from pyspark.ml import PipelineModel
-    model = PipelineModel.load(model_dir)
     test = store(test.withColumn("row", F.monotonically_increasing_id()), "test_rows")
     groups = max(1, round(test.count() / rows_per_group))
-
-    def auc(rows: DataFrame) -> float | None:
-        return stats.roc_auc(ml.churn_probability(model, rows), "probability_churn", "churn").first()["auc"]
-
-    def exchanged(feature: str, repeat: int) -> DataFrame:
-        draw = F.xxhash64("row", F.lit(f"{seed}-{feature}-{repeat}"))
-        order = Window.partitionBy(F.pmod(draw, F.lit(groups))).orderBy(F.xxhash64(draw), "row")
-        whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        last = F.lead("row").over(order).isNull()
-        return test.withColumn(feature, F.when(last, F.first(feature).over(whole)).otherwise(F.lead(feature).over(order)))
-
-    whole = auc(test)
-    with ThreadPoolExecutor(4) as pool:
-        runs = {feature: [pool.submit(auc, exchanged(feature, i)) for i in range(repeats)] for feature in features}
-        rows = [(feature, whole, None if whole is None else whole - sum(run.result() for run in done) / repeats)
-                for feature, done in runs.items()]
-    return test.sparkSession.createDataFrame(rows, "feature string, auc double, auc_drop double")
+    runs = F.array(*[F.struct(F.lit(feature).alias("exchanged"), F.lit(i).alias("repeat"))
+                     for feature, i in [("", 0), *[(feature, i) for feature in features for i in range(repeats)]]])
+    draw = F.xxhash64("row", F.concat_ws("-", F.lit(str(seed)), "exchanged", F.col("repeat").cast("string")))
+    order = Window.partitionBy("exchanged", "repeat", F.pmod("draw", F.lit(groups))).orderBy(F.xxhash64("draw"), "row")
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    values = F.struct(*features)
+    rows = (test.select("*", F.inline(runs)).withColumn("draw", draw)
+            .withColumn("next", F.coalesce(F.lead(values).over(order), F.first(values).over(whole)))
+            .withColumns({c: F.when(F.col("exchanged") == c, F.col(f"next.{c}")).otherwise(F.col(c)) for c in features}))
+    scored = ml.churn_probability(PipelineModel.load(model_dir), store(rows.drop("row", "draw", "next"), "exchanged_rows"))
+    found = {(r["exchanged"], r["repeat"]): r["auc"] for r in
+             stats.roc_auc(scored, "probability_churn", "churn", ["exchanged", "repeat"]).collect()}
+    auc = found.get(("", 0))
+    result = [(feature, auc, None if auc is None else auc - sum(found[feature, i] for i in range(repeats)) / repeats)
+              for feature in features]
+    return test.sparkSession.createDataFrame(result, "feature string, auc double, auc_drop double")
 
 
 def churn_drivers(spark, tables_dir):
-    return feature_reliance(split_rows(spark, tables_dir).where("split = 'test'"), saved_model(spark, tables_dir))
+    t = tuned(spark, tables_dir)
+    return feature_reliance(t["test"], saved(spark, t["model"]))
 
 
 def save_and_reload(spark, model, test: DataFrame, out_dir: str) -> DataFrame:
