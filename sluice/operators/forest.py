@@ -121,6 +121,7 @@ def grow(codes: np.ndarray, count: np.ndarray, ones: np.ndarray, key: np.ndarray
 
     Leaf sizes that split a node alike share its children, so that most nodes are searched once for all.
     """
+    two_valued = codes.max(axis=0, initial=0) < 2
     features, codes, row = codes.shape[1], codes.reshape(-1), np.flatnonzero(count)
     count, ones, row = count[row], ones[row], row * features
     node, keys, used = np.zeros(len(row), np.int64), key, np.ones((len(leaves), 1), bool)
@@ -134,16 +135,26 @@ def grow(codes: np.ndarray, count: np.ndarray, ones: np.ndarray, key: np.ndarray
         mixed = (used & (n >= 2 * np.array(leaves)[:, None])).any(axis=0) & (k > 0) & (k < n) & (depth < max_depth)
         if not mixed.any():
             break
-        held = mixed[node]
-        row, count, ones, node = row[held], count[held], ones[held], (np.cumsum(mixed) - 1)[node[held]]
+        if not mixed.all():
+            held = np.flatnonzero(mixed.take(node))
+            row, count, ones, node = row.take(held), count.take(held), ones.take(held), (np.cumsum(mixed) - 1).take(node.take(held))
         keys, used, places = keys[mixed], used[:, mixed], np.flatnonzero(mixed)
         feature, last, gain = (np.zeros(used.shape, kind) for kind in (np.int64, np.int64, float))
-        for tried in tried_features(keys, features).T:
-            cell = node * BINS + codes[row + tried[node]]
-            counts = (np.bincount(cell, w, len(keys) * BINS).reshape(-1, BINS) for w in (count, ones))
-            for i, (at, fall) in enumerate(best_bins(*counts, leaves)):
-                better = fall > gain[i]
-                feature[i, better], last[i, better], gain[i, better] = tried[better], at[better], fall[better]
+        for tried in np.ascontiguousarray(tried_features(keys, features).T):
+            # Nodes that try a feature of two values have two cells and come first; the others have one for each bin.
+            narrow = two_valued[tried]
+            few, many = np.flatnonzero(narrow), np.flatnonzero(~narrow)
+            first = np.empty(len(keys), np.int64)
+            first[few], first[many] = 2 * np.arange(len(few)), 2 * len(few) + BINS * np.arange(len(many))
+            cell = first.take(node) + codes.take(row + tried.take(node))
+            counts = [np.bincount(cell, w, 2 * len(few) + BINS * len(many)) for w in (count, ones)]
+            for own, cells, width in ((few, slice(2 * len(few)), 2), (many, slice(2 * len(few), None), BINS)):
+                if not len(own):
+                    continue
+                for i, (at, fall) in enumerate(best_bins(*(c[cells].reshape(-1, width) for c in counts), leaves)):
+                    better = fall > gain[i, own]
+                    nodes = own[better]
+                    feature[i, nodes], last[i, nodes], gain[i, nodes] = tried[nodes], at[better], fall[better]
         split = np.where(used & (gain > 1e-9), feature * BINS + last, -1)
         below, width = [], 0
         for i in range(len(leaves)):
@@ -152,10 +163,12 @@ def grow(codes: np.ndarray, count: np.ndarray, ones: np.ndarray, key: np.ndarray
             for own, same in zip(level, alike):
                 at = places[same]
                 own["feature"][at], own["bin"][at], own["left"][at] = feature[i, same], last[i, same], end + left[same]
-            held = new[node]
-            above = node[held]
-            child = left[above] + (codes[row[held] + feature[i, above]] > last[i, above])
-            below.append((row[held], count[held], ones[held], child, child_keys(keys[new]), alike[:, new].repeat(2, axis=1)))
+            if not new.any():
+                continue
+            held = np.flatnonzero(new.take(node))
+            above, rows = node.take(held), row.take(held)
+            child = left.take(above) + (codes.take(rows + feature[i].take(above)) > last[i].take(above))
+            below.append((rows, count.take(held), ones.take(held), child, child_keys(keys[new]), alike[:, new].repeat(2, axis=1)))
             width += 2 * int(new.sum())
         if not width:
             break
@@ -172,13 +185,17 @@ def grow(codes: np.ndarray, count: np.ndarray, ones: np.ndarray, key: np.ndarray
 def walk(nodes: np.ndarray, codes: np.ndarray, depths: Sequence[int]) -> list[np.ndarray]:
     """The node that each row has reached at each of the depths."""
     at, row, found = np.zeros(len(codes), np.int64), np.arange(len(codes)), {}
-    feature, last, left = (np.ascontiguousarray(nodes[c]) for c in ("feature", "bin", "left"))
+    feature, last, left = (nodes[c].astype(np.int64) for c in ("feature", "bin", "left"))
+    features, codes, here = codes.shape[1], codes.reshape(-1), at
     for depth in range(max(depths) + 1):
         if depth in depths:
             found[depth] = at.copy()
-        row = row[left[at[row]] >= 0]
-        here = at[row]
-        at[row] = left[here] + (codes[row, feature[here]] > last[here])
+        below = left.take(here)
+        if (below < 0).any():
+            inner = np.flatnonzero(below >= 0)
+            row, here, below = row.take(inner), here.take(inner), below.take(inner)
+        here = below + (codes.take(row * features + feature.take(here)) > last.take(here))
+        at[row] = here
     return [found[depth] for depth in depths]
 
 
@@ -347,9 +364,9 @@ def binned(df: DataFrame, bins: list[list[float]], features_col: str = "features
     def code(features: pd.Series) -> pd.Series:
         if not len(features):
             return pd.Series([], dtype=object)
-        values = np.stack(features.to_numpy())
+        values = np.concatenate(features.to_numpy()).reshape(len(features), -1)
         found = np.stack([np.searchsorted(ends, values[:, i]) for i, ends in enumerate(bins)], axis=1).astype(np.uint8)
-        return pd.Series([row.tobytes() for row in found])
+        return pd.Series(found.view(f"V{len(bins)}").reshape(-1).tolist())
     return df.withColumn("code", code(vector_to_array(features_col)))
 
 

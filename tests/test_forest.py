@@ -74,3 +74,14 @@ def test_leaf_sizes_grown_together_give_the_trees_of_each():
         assert len(nodes) == len(alone) > 50
         for at, same in zip(forest.walk(nodes, codes, [2, 7, 30]), forest.walk(alone, codes, [2, 7, 30])):
             assert (nodes["vote"][at] == alone["vote"][same]).all()
+
+
+def test_features_of_two_values_split_like_those_of_many():
+    draw = forest.hashed(5, np.arange(5_000))
+    codes = (forest.hashed(draw[:, None], np.arange(6)) % np.array([2, 2, 2, 2, 32, 32], np.uint64)).astype(np.uint8)
+    count = forest.drawn(draw, np.ones(len(draw)))
+    given = count, count * (codes[:, 4] + 20 * codes[:, 0] + draw % np.uint64(16) > 40), forest.hashed(3), 0, [1, 10], 30
+    apart = np.where(codes[:, :4] == 1, 9, 0).astype(np.uint8)
+    many = np.concatenate([apart, codes[:, 4:]], axis=1)
+    for nodes, same in zip(forest.grow(codes, *given), forest.grow(many, *given)):
+        assert len(nodes) > 50 and (nodes == same).all()
