@@ -112,3 +112,16 @@ def test_pages_are_split_a_few_at_a_time():
 def test_records_are_parsed_once(spark, tables_dir, job):
     plan = job(spark, tables_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson(") == 1
+
+
+def test_each_field_is_typed_once_per_record(spark):
+    # Made-up records.
+    records = spark.createDataFrame([('{"id": 1, "on": "2024-02-29"}',), ('{"id": "x", "on": "2023-02-29"}',),
+                                     ('{"id": 2, "on": "2024-01-05T00:00:00"}',), ('{"id": 3, "on": "2024-1-5"}',)], "record string")
+    schema = [validate.Declared("id", validate.strict_int), validate.Declared("on", validate.date, validate.date_value)]
+    checked = validate.check_records(records, schema, "record")
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("schemaOfVariant(") == 3  # the record and both fields
+    found = {r.record[7:10]: (str(r.v_on), [e.type for e in r.errors]) for r in checked.collect()}
+    assert found == {"1, ": ("2024-02-29", []), '"x"': ("None", ["int_type", "date_parsing"]), "2, ": ("2024-01-05", []),
+                     "3, ": ("None", ["date_parsing"])}
